@@ -70,14 +70,23 @@ def decode_messages(messages, payload_col: str = "payload", keep: tuple[str, ...
     with `flag`, adds `is_object`, whether the payload was one JSON object. Works on batch
     and streaming DataFrames alike.
 
-    The parse runs in its own projection, so Catalyst evaluates `from_json` once per
-    message rather than once per field that reads it.
+    The parse runs in its own step, so Catalyst evaluates `from_json` once per message
+    rather than once per field that reads it.
     """
     payload = F.col(payload_col)
+    # The parse is emitted through a one-element generator: Catalyst pushes filters on
+    # decoded fields down to the generator's output but not into it, so a later filter
+    # cannot copy the parse into its own condition and run it again for every field.
     parsed = messages.select(
         *keep,
-        F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_p"),
-        _object_shape(payload).alias("_shape"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_p"),
+                    _object_shape(payload).alias("_shape"),
+                )
+            )
+        ),
     )
     ok = F.coalesce(F.col("_shape") & F.col("_p._corrupt").isNull(), F.lit(False))
     fields = [

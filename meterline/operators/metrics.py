@@ -25,12 +25,14 @@ def windowed_totals(
     duration: str,
     time_col: str = "timestamp",
     value_col: str = "bytes",
+    extra_keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """Sum `value_col` per tumbling window and key, for each family `{key column: tag}`.
 
     Windows are epoch-aligned and half-open, `[start, start + duration)`. Rows without
     an event time are skipped. A null key is its own group; `value` is null when every
-    value of the group is null. A window with no rows yields no row.
+    value of the group is null. A window with no rows yields no row. `extra_keys` are
+    grouped on as well and kept after the four metric columns.
     """
     pairs = F.array(
         *[
@@ -39,10 +41,10 @@ def windowed_totals(
         ]
     )
     fanned = events.where(F.col(time_col).isNotNull()).select(
-        F.window(time_col, duration).alias("window"), value_col, F.inline(pairs)
+        *extra_keys, F.window(time_col, duration).alias("window"), value_col, F.inline(pairs)
     )
-    return fanned.groupBy("window", "id", "type").agg(F.sum(value_col).alias("value")).select(
-        F.col("window.start").alias("timestamp"), "id", "value", "type"
+    return fanned.groupBy(*extra_keys, "window", "id", "type").agg(F.sum(value_col).alias("value")).select(
+        F.col("window.start").alias("timestamp"), "id", "value", "type", *extra_keys
     )
 
 
@@ -56,7 +58,7 @@ def five_minute_totals(events: DataFrame, families: dict[str, str] | None = None
     return windowed_totals(events, families or S.FIVE_MINUTE_FAMILIES, FIVE_MINUTES)
 
 
-def quota_usage(joined: DataFrame, duration: str = HOUR) -> DataFrame:
+def quota_usage(joined: DataFrame, duration: str = HOUR, extra_keys: tuple[str, ...] = ()) -> DataFrame:
     """Usage of each email per clock hour beside its quota.
 
     `usage` sums non-null bytes; `quota` is the largest non-null quota among the email's
@@ -64,9 +66,9 @@ def quota_usage(joined: DataFrame, duration: str = HOUR) -> DataFrame:
     """
     return (
         joined.where(F.col("timestamp").isNotNull())
-        .groupBy(F.window("timestamp", duration).alias("window"), "email")
+        .groupBy(*extra_keys, F.window("timestamp", duration).alias("window"), "email")
         .agg(F.sum("bytes").alias("usage"), F.max("quota").alias("quota"))
-        .select("email", "usage", "quota", F.col("window.start").alias("timestamp"))
+        .select("email", "usage", "quota", F.col("window.start").alias("timestamp"), *extra_keys)
     )
 
 

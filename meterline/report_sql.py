@@ -244,3 +244,76 @@ SELECT line_no, series, "year", name, age,
             ELSE 550.0 + CAST(age - 17 AS DOUBLE) / CAST(29 AS DOUBLE) * -550.0 END AS y
 FROM pts, ext
 """
+
+# The live jobs below read the stored topic as one backlog: every valid message is in
+# the first micro-batch, so each closed window holds all its valid messages, and the
+# windows emitted are those ending at least 15 s before the latest valid event time.
+_VALID = _DECODED + """
+, valid AS (
+  SELECT * FROM typed WHERE is_object AND "timestamp" IS NOT NULL AND "timestamp" <= arrival_ts
+), horizon AS (SELECT epoch(max("timestamp")) - 15 AS h FROM valid)
+"""
+
+RAW_TOPIC_MESSAGES = """
+SELECT msg_offset, topic_partition, arrival_ts, payload AS value FROM usage_messages
+"""
+
+DECODED_MESSAGES_WITH_USER = _DECODED + """
+SELECT t.msg_offset, t.bytes, t."timestamp", t.app, t.id, t.antenna_id, u.name, u.email, u.quota
+FROM typed t JOIN user_metadata u ON t.id = u.id
+"""
+
+
+def _closed_five_minute(key: str, tag: str) -> str:
+    return f"""
+SELECT to_timestamp(floor(epoch("timestamp") / 300) * 300) AS "timestamp", {key} AS id,
+       CAST(sum(bytes) AS BIGINT) AS value, '{tag}' AS type
+FROM valid, horizon
+WHERE floor(epoch("timestamp") / 300) * 300 + 300 <= h
+GROUP BY 1, 2
+"""
+
+
+CLOSED_FIVE_MINUTE_BYTES_PER_ANTENNA = _VALID + _closed_five_minute("antenna_id", "antenna_total_bytes")
+CLOSED_FIVE_MINUTE_BYTES_PER_USER = _VALID + _closed_five_minute("id", "user_total_bytes")
+CLOSED_FIVE_MINUTE_BYTES_PER_APP = _VALID + _closed_five_minute("app", "app_total_bytes")
+CLOSED_FIVE_MINUTE_BYTES_ALL_FAMILIES = (
+    _VALID
+    + _closed_five_minute("antenna_id", "antenna_total_bytes")
+    + "UNION ALL"
+    + _closed_five_minute("id", "user_total_bytes")
+    + "UNION ALL"
+    + _closed_five_minute("app", "app_total_bytes")
+)
+
+CLOSED_HOURLY_BYTES_PER_EMAIL = _VALID + """
+SELECT to_timestamp(floor(epoch(v."timestamp") / 3600) * 3600) AS "timestamp", u.email AS id,
+       CAST(sum(v.bytes) AS BIGINT) AS value, 'mail_total_bytes' AS type
+FROM valid v JOIN user_metadata u ON v.id = u.id, horizon
+WHERE floor(epoch(v."timestamp") / 3600) * 3600 + 3600 <= h
+GROUP BY 1, 2
+"""
+
+CLOSED_HOURS_OVER_QUOTA = _VALID + """
+SELECT u.email, CAST(sum(v.bytes) AS BIGINT) AS usage, max(u.quota) AS quota,
+       to_timestamp(floor(epoch(v."timestamp") / 3600) * 3600) AS "timestamp"
+FROM valid v JOIN user_metadata u ON v.id = u.id, horizon
+WHERE floor(epoch(v."timestamp") / 3600) * 3600 + 3600 <= h
+GROUP BY u.email, 4
+HAVING sum(v.bytes) > max(u.quota)
+"""
+
+HOURLY_BYTES_ALL_FAMILIES_OF_SLICE_2026_03_04_20 = """
+WITH joined AS (
+  SELECT a.bytes, a.antenna_id, a.app, u.email,
+         to_timestamp(floor(epoch(a."timestamp") / 3600) * 3600) AS hour_start
+  FROM usage_archive a JOIN user_metadata u ON a.id = u.id
+  WHERE a."timestamp" IS NOT NULL
+    AND a."year" = 2026 AND a."month" = 3 AND a."day" = 4 AND a."hour" = 20
+)
+SELECT hour_start AS "timestamp", antenna_id AS id, CAST(sum(bytes) AS BIGINT) AS value, 'antenna_total_bytes' AS type FROM joined GROUP BY 1, 2
+UNION ALL
+SELECT hour_start, email, CAST(sum(bytes) AS BIGINT), 'mail_total_bytes' FROM joined GROUP BY 1, 2
+UNION ALL
+SELECT hour_start, app, CAST(sum(bytes) AS BIGINT), 'app_total_bytes' FROM joined GROUP BY 1, 2
+"""
