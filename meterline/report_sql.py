@@ -317,3 +317,14 @@ SELECT hour_start, email, CAST(sum(bytes) AS BIGINT), 'mail_total_bytes' FROM jo
 UNION ALL
 SELECT hour_start, app, CAST(sum(bytes) AS BIGINT), 'app_total_bytes' FROM joined GROUP BY 1, 2
 """
+
+MESSAGES_BEHIND_WATERMARK = _VALID + """
+, scored AS (
+  SELECT *, epoch_us("timestamp") AS us,
+         max(epoch_us("timestamp")) OVER (ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 15000000 AS wm
+  FROM valid
+)
+SELECT msg_offset, arrival_ts, "timestamp", bytes, app, id, antenna_id,
+       make_timestamp(us - us % 300000000) AS window_start, make_timestamp(wm) AS watermark
+FROM scored WHERE us - us % 300000000 + 300000000 <= wm
+"""

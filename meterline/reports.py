@@ -137,6 +137,11 @@ def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.arrival_delay_profile(_messages(spark, tables_dir))
 
 
+def late_message_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages the 15-second watermark drops from the 5-minute totals, in offset order."""
+    return Q.late_messages(_messages(spark, tables_dir))
+
+
 # --- message decoding -------------------------------------------------------------------
 
 def decode_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
