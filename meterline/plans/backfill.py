@@ -13,6 +13,8 @@ every archived row is counted exactly once.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +48,8 @@ def _batch_of_row() -> F.Column:
 def finished_chunks(spark: SparkSession, progress_path: str) -> set[str]:
     if not files.path_exists(spark, progress_path):
         return set()
-    return {r["chunk"] for r in spark.read.schema(_PROGRESS_SCHEMA).parquet(progress_path).collect()}
+    markers = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{progress_path}/*")
+    return {r["chunk"] for r in markers.collect()}
 
 
 def archive_chunks(archive: DataFrame) -> list[str]:
@@ -87,20 +90,30 @@ def run_backfill(
     targets: HourlyTargets,
     progress_path: str,
     max_chunks: int | None = None,
+    concurrent_chunks: int = 4,
 ) -> list[str]:
     """Process every archive chunk not yet finished; returns the chunks processed now.
 
     `max_chunks` stops after that many chunks (a planned stop, as when a run's time
-    window ends); calling again resumes with the next unfinished chunk.
+    window ends); calling again resumes with the next unfinished chunk. Up to
+    `concurrent_chunks` chunks run at once as separate Spark jobs: they write disjoint
+    partitions, each through its own staging folder.
     """
     done = finished_chunks(spark, progress_path)
     todo = [c for c in archive_chunks(archive) if c not in done]
     if max_chunks is not None:
         todo = todo[:max_chunks]
-    for chunk in todo:
+
+    def one(chunk: str) -> str:
         run_chunk(archive, users, chunk, targets)
-        spark.createDataFrame([(chunk,)], _PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
-    return todo
+        # One folder per chunk: concurrent writers never share a commit folder.
+        spark.createDataFrame([(chunk,)], _PROGRESS_SCHEMA).write.mode("overwrite").parquet(
+            f"{progress_path}/{chunk}"
+        )
+        return chunk
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_chunks)) as pool:
+        return list(pool.map(one, todo))
 
 
 def complete_hourly_metrics(spark: SparkSession, targets: HourlyTargets) -> DataFrame:
