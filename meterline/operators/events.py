@@ -44,21 +44,30 @@ def users_for_join(users: DataFrame, attributes: list[str] | None = None) -> Dat
     return users.select(*cols).where(F.col("id").isNotNull())
 
 
+def prepare_users(
+    users: DataFrame, attributes: list[str] | None = None, broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """The join side of the user table, marked for broadcast when its measured size allows."""
+    return broadcast_if_small(users_for_join(users, attributes), broadcast_max_bytes)
+
+
 def enrich(
     events: DataFrame,
     users: DataFrame,
     attributes: list[str] | None = None,
     broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
+    prepared: bool = False,
 ) -> DataFrame:
     """Inner join of events to users on exact id equality.
 
     Events of unknown or null users drop out; an id loaded k times yields k rows per
     event. The user side is broadcast when its measured size allows, which also keeps a
     hot user id from landing in one shuffle partition. Works with a streaming `events`
-    (stream-static join).
+    (stream-static join). With `prepared`, `users` is the output of `prepare_users`,
+    measured once and reused across many joins.
     """
     attrs = USER_ATTRIBUTES if attributes is None else attributes
-    right = broadcast_if_small(users_for_join(users, attrs), broadcast_max_bytes)
+    right = users if prepared else prepare_users(users, attrs, broadcast_max_bytes)
     joined = events.join(right, "id", "inner")
     ordered = [c for c in events.columns] + [a for a in attrs if a not in events.columns]
     return joined.select(*ordered)

@@ -69,11 +69,14 @@ def _chunk_filter(chunk: str) -> F.Column:
 
 
 def run_chunk(archive: DataFrame, users: DataFrame, chunk: str, targets: HourlyTargets) -> None:
-    """Publish metrics, violations and history for every filed hour of one chunk."""
+    """Publish metrics, violations and history for every filed hour of one chunk.
+
+    `users` is the join side from `events.prepare_users`.
+    """
     rows = archive.where(_chunk_filter(chunk)).withColumn(MT.BATCH_COL, _batch_of_row())
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        joined = E.enrich(rows, users)
+        joined = E.enrich(rows, users, prepared=True)
         # The batch is a grouping key too, so each filed hour's run publishes its own rows.
         batch = (MT.BATCH_COL,)
         MT.replace_batches(M.windowed_totals(joined, S.HOURLY_FAMILIES, M.HOUR, extra_keys=batch), targets.metrics)
@@ -103,6 +106,7 @@ def run_backfill(
     todo = [c for c in archive_chunks(archive) if c not in done]
     if max_chunks is not None:
         todo = todo[:max_chunks]
+    users = E.prepare_users(users)
 
     def one(chunk: str) -> str:
         run_chunk(archive, users, chunk, targets)

@@ -30,15 +30,22 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def _by_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    # Rows of one partition meet in few tasks, so each partition gets few files; adaptive
+    # execution splits a large partition into several tasks and merges small ones.
+    return df.hint("rebalance", *partition_cols)
+
+
 def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Append rows, each into the folder of its partition values (created as needed)."""
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    _by_partition(df, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions that `df` has rows for; all others stay intact."""
     (
-        df.write.mode("overwrite")
+        _by_partition(df, partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)

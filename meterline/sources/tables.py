@@ -16,6 +16,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large dataset already reads as many splits, and this returns it unchanged; a
+    small file that cannot be split (one row group) would otherwise run every later
+    per-row step, such as JSON decoding, in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -37,8 +50,11 @@ def user_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def topic_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored copy of the usage topic (msg_offset, topic_partition, arrival_ts, payload)."""
-    return read_parquet(spark, path, S.TOPIC_SCHEMA)
+    """Read a stored copy of the usage topic (msg_offset, topic_partition, arrival_ts, payload).
+
+    Spread over the cores (see `spread`): decoding is the costly per-row step.
+    """
+    return spread(read_parquet(spark, path, S.TOPIC_SCHEMA))
 
 
 def metric_table(spark: SparkSession, path: str) -> DataFrame:
