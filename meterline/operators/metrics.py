@@ -103,3 +103,37 @@ def top_emails_by_hour(joined: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("timestamp", F.col("rank").cast("int").alias("rank"), "email", "usage")
     )
+
+
+def quota_headroom(joined: DataFrame, warn_share: float = 0.8) -> DataFrame:
+    """Per email and clock hour: usage, quota, the share of the quota used and a warning flag.
+
+    `share` is usage / quota (null when either is null or the quota is 0); `near_limit`
+    is true from `warn_share` of the quota upwards, so operators can warn a user before
+    the hour ends over quota.
+    """
+    usage = quota_usage(joined)
+    share = F.when(F.col("quota") != 0, F.col("usage") / F.col("quota"))
+    return usage.select(
+        "email",
+        "timestamp",
+        "usage",
+        "quota",
+        share.alias("share"),
+        F.coalesce(share >= F.lit(warn_share), F.lit(False)).alias("near_limit"),
+    )
+
+
+def antenna_peak_hour(joined: DataFrame) -> DataFrame:
+    """For each antenna, the clock hour with the most bytes (ties: the earliest hour).
+
+    Totals are aggregated per (antenna, hour) first, so the ranking window sees at most
+    one row per hour of each antenna, whatever the antenna's traffic.
+    """
+    hourly = windowed_totals(joined, {"antenna_id": S.ANTENNA_TOTAL}, HOUR).where(F.col("value").isNotNull())
+    w = Window.partitionBy("id").orderBy(F.col("value").desc(), F.col("timestamp").asc())
+    return (
+        hourly.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") == 1)
+        .select(F.col("id").alias("antenna_id"), "timestamp", F.col("value").alias("bytes"))
+    )

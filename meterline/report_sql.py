@@ -325,6 +325,25 @@ MESSAGES_BEHIND_WATERMARK = _VALID + """
   FROM valid
 )
 SELECT msg_offset, arrival_ts, "timestamp", bytes, app, id, antenna_id,
-       make_timestamp(us - us % 300000000) AS window_start, make_timestamp(wm) AS watermark
+       to_timestamp((us - us % 300000000) // 1000000) AS window_start, to_timestamp(wm // 1000000) AS watermark
 FROM scored WHERE us - us % 300000000 + 300000000 <= wm
 """
+
+QUOTA_SHARE_PER_EMAIL_HOUR = _JOINED + """
+, u AS (
+  SELECT email, hour_start, CAST(sum(bytes) AS BIGINT) AS usage, max(quota) AS quota FROM joined GROUP BY email, hour_start
+)
+SELECT email, hour_start AS "timestamp", usage, quota,
+       CASE WHEN quota <> 0 THEN CAST(usage AS DOUBLE) / CAST(quota AS DOUBLE) END AS share,
+       coalesce(CASE WHEN quota <> 0 THEN CAST(usage AS DOUBLE) / CAST(quota AS DOUBLE) END >= 0.8, false) AS near_limit
+FROM u
+"""
+
+BUSIEST_HOUR_PER_ANTENNA = _JOINED + """
+, h AS (
+  SELECT antenna_id, hour_start, CAST(sum(bytes) AS BIGINT) AS bytes FROM joined GROUP BY 1, 2 HAVING sum(bytes) IS NOT NULL
+)
+SELECT antenna_id, hour_start AS "timestamp", bytes FROM (
+  SELECT *, row_number() OVER (PARTITION BY antenna_id ORDER BY bytes DESC, hour_start) AS r FROM h
+) WHERE r = 1
+"""

@@ -100,6 +100,16 @@ def top_users_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.top_emails_by_hour(_joined(spark, tables_dir), 10)
 
 
+def quota_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of its hourly quota each email used in each hour, flagged from 80%."""
+    return M.quota_headroom(_joined(spark, tables_dir))
+
+
+def antenna_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busiest clock hour of each antenna over the joined archive."""
+    return M.antenna_peak_hour(_joined(spark, tables_dir))
+
+
 def five_minute_metrics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three 5-minute families recomputed from the whole archive, nothing dropped as late."""
     return M.five_minute_totals(_archive(spark, tables_dir))
