@@ -31,7 +31,6 @@ def shared_root(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="meterline-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

@@ -8,11 +8,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterline import schemas as S
-from meterline.functions.calendar import utc_date
+from meterline.sinks.metric_tables import batch_key_col
 from meterline.sinks import files
 
-METRIC_DAY_COL = "day"
-_PUBLISHED_SCHEMA = T.StructType(S.METRIC_SCHEMA.fields + [T.StructField(METRIC_DAY_COL, T.StringType())])
+# The published table is partitioned by the UTC hour of each window, so a micro-batch's
+# duplicate check reads only the hours its windows fall in.
+METRIC_HOUR_COL = "window_hour"
+_PUBLISHED_SCHEMA = T.StructType(S.METRIC_SCHEMA.fields + [T.StructField(METRIC_HOUR_COL, T.StringType())])
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -69,12 +71,13 @@ def publish_new_windows(batch: DataFrame, target_path: str) -> None:
     Closed windows never change, so a row whose (timestamp, id, type) is already in the
     target comes from a replayed batch or a restart and is skipped. The comparison is
     null-safe (a null id matches a null id) and reads only the target partitions (UTC
-    days) the batch touches.
+    hours) the batch touches; the list of those hours is small, bounded by the batch's
+    event-time span.
     """
-    batch = batch.withColumn(METRIC_DAY_COL, utc_date(F.col("timestamp")).cast("string")).persist()
+    batch = batch.withColumn(METRIC_HOUR_COL, batch_key_col(F.col("timestamp"))).persist()
     try:
-        days = [r[METRIC_DAY_COL] for r in batch.select(METRIC_DAY_COL).distinct().collect()]
-        if not days:
+        hours = [r[METRIC_HOUR_COL] for r in batch.select(METRIC_HOUR_COL).distinct().collect()]
+        if not hours:
             return
         new_rows = batch
         if files.path_exists(batch.sparkSession, target_path):
@@ -82,12 +85,12 @@ def publish_new_windows(batch: DataFrame, target_path: str) -> None:
                 batch.sparkSession.read.schema(_PUBLISHED_SCHEMA)
                 .option("basePath", target_path)
                 .parquet(target_path)
-                .where(F.col(METRIC_DAY_COL).isin(days))
+                .where(F.col(METRIC_HOUR_COL).isin(hours))
                 .select("timestamp", "id", "type")
             )
             cond = [batch[c].eqNullSafe(existing[c]) for c in ("timestamp", "id", "type")]
             new_rows = batch.join(existing, cond, "left_anti")
-        files.append_partitioned(new_rows, target_path, [METRIC_DAY_COL])
+        files.append_partitioned(new_rows, target_path, [METRIC_HOUR_COL])
     finally:
         batch.unpersist()
 
@@ -109,7 +112,7 @@ def start_metric_publisher(
 
 
 def read_metric_table(spark, target_path: str) -> DataFrame:
-    """Read a published metric table back (its day partition column dropped)."""
+    """Read a published metric table back (its hour partition column dropped)."""
     if not files.path_exists(spark, target_path):
         return spark.createDataFrame([], S.METRIC_SCHEMA)
     return spark.read.schema(_PUBLISHED_SCHEMA).option("basePath", target_path).parquet(target_path).select(
