@@ -9,93 +9,89 @@ Handsets are not trusted, so decoding never fails; a bad value becomes null:
 * `app`, `id` and `antenna_id` are kept only when they are JSON strings;
 * key order does not matter, extra fields are ignored, a missing field nulls only itself.
 
-The payload is parsed once by `from_json`. Each field is read as a VARIANT, which keeps
-the JSON type of its value, so a number is never mistaken for text or the other way
-round. Everything stays a JVM expression: no Python runs per message.
+The payload is parsed once by `from_json`. `bytes` is read as BIGINT, which takes only
+JSON integers. `timestamp` is read as a VARIANT, which keeps its JSON type: an integer
+becomes epoch seconds (null when too large for a timestamp), text is parsed with a
+strict ISO-8601 format that requires the offset. The text fields are read as STRING,
+which would also accept a number, boolean, object or array as its JSON text; only when
+a value looks like such a literal (rare: ids are UUIDs, apps are names) is the field's
+JSON type looked up in a VARIANT parse of that one payload. Everything stays in the JVM.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FIELDS = ("bytes", "timestamp", "app", "id", "antenna_id")
-_PARSE_SCHEMA = ", ".join(f"`{f}` VARIANT" for f in _FIELDS) + ", _corrupt STRING"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"}
+_TEXT_FIELDS = ("app", "id", "antenna_id")
+_PARSE_SCHEMA = "`bytes` BIGINT, `timestamp` VARIANT, `app` STRING, `id` STRING, `antenna_id` STRING"
 
-# ISO-8601 date-time with a zone offset (Z, +hh:mm or +hhmm), optional fraction of second.
-ISO_OFFSET_FORMATS = (
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX",
-    "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XX",
-)
+# ISO-8601 date-time with a zone offset (Z or +hh:mm) and an optional fraction of second.
+ISO_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE"}
 
+# JSON text of a non-string value: true, false, a number, an object or an array.
+_JSON_LITERAL = r"^(true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|[\[{].*)$"
 # Largest epoch second whose microsecond count still fits a signed 64-bit integer.
 _MAX_EPOCH_SECONDS = 9223372036854
 _JSON_SPACE = " \t\r\n"
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _object_shape(payload: Column) -> Column:
+    # A JSON object starts with "{" and ends with "}" once surrounding white space is cut;
+    # `from_json` accepts a leading object followed by other text, so this check is needed.
+    text = F.trim(payload, F.lit(_JSON_SPACE))
+    return text.startswith("{") & text.endswith("}")
 
 
-def _as_string(v: Column) -> Column:
-    return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string"))
+def _field_kind(payload: Column, field: str) -> tuple[Column, Column]:
+    """(JSON type name, VARIANT value) of one top-level field, from a VARIANT parse."""
+    value = F.try_variant_get(F.try_parse_json(payload), f"$.{field}", "variant")
+    return F.schema_of_variant(value), value
 
 
-def _as_integer(v: Column) -> Column:
-    return F.when(_kind(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
+def _exact_text(payload: Column, field: str, text: Column) -> Column:
+    kind, _ = _field_kind(payload, field)
+    return F.when(text.rlike(_JSON_LITERAL), F.when(kind == "STRING", text)).otherwise(text)
 
 
-def _as_event_time(v: Column) -> Column:
-    seconds = _as_integer(v)
-    from_seconds = F.when(
-        F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds)
-    )
-    text = _as_string(v)
-    from_text = F.coalesce(*[F.try_to_timestamp(text, F.lit(fmt)) for fmt in ISO_OFFSET_FORMATS])
-    return F.coalesce(from_seconds, from_text)
+def _event_time(value: Column) -> Column:
+    kind = F.schema_of_variant(value)
+    seconds = F.when(kind == "BIGINT", F.variant_get(value, "$", "bigint"))
+    from_seconds = F.when(F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+    text = F.when(kind == "STRING", F.variant_get(value, "$", "string"))
+    return F.coalesce(from_seconds, F.try_to_timestamp(text, F.lit(ISO_OFFSET_FORMAT)))
 
 
-def _object_shape(payload: Column) -> Column:
-    # A JSON object starts with "{" and ends with "}" once surrounding white space is cut;
-    # `from_json` accepts a leading object followed by other text, so this check is needed.
-    text = F.trim(payload, F.lit(_JSON_SPACE))
-    return text.startswith("{") & text.endswith("}")
+def is_json_object(payload: Column) -> Column:
+    """True when the payload is one JSON object (false for null, arrays, scalars, bad text)."""
+    return F.coalesce(_object_shape(payload) & F.json_object_keys(payload).isNotNull(), F.lit(False))
 
 
-def decode_messages(messages, payload_col: str = "payload", keep: tuple[str, ...] = ("msg_offset",), flag: bool = False):
+def decode_messages(
+    messages: DataFrame, payload_col: str = "payload", keep: tuple[str, ...] = ("msg_offset",), flag: bool = False
+) -> DataFrame:
     """Decode a DataFrame of raw messages into the five event columns.
 
     Keeps the columns named in `keep` (such as the offset) in front of the event fields;
     with `flag`, adds `is_object`, whether the payload was one JSON object. Works on batch
     and streaming DataFrames alike.
-
-    The parse runs in its own step, so Catalyst evaluates `from_json` once per message
-    rather than once per field that reads it.
     """
     payload = F.col(payload_col)
     # The parse is emitted through a one-element generator: Catalyst pushes filters on
     # decoded fields down to the generator's output but not into it, so a later filter
     # cannot copy the parse into its own condition and run it again for every field.
-    parsed = messages.select(
-        *keep,
-        F.inline(
-            F.array(
-                F.struct(
-                    F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_p"),
-                    _object_shape(payload).alias("_shape"),
-                )
-            )
-        ),
-    )
-    ok = F.coalesce(F.col("_shape") & F.col("_p._corrupt").isNull(), F.lit(False))
+    parts = [F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_t"), _object_shape(payload).alias("_shape")]
+    if flag:
+        parts.append(is_json_object(payload).alias("_object"))
+    parsed = messages.select(*keep, payload.alias("_payload"), F.inline(F.array(F.struct(*parts))))
+    ok = F.coalesce(F.col("_shape"), F.lit(False))
+    raw = F.col("_payload")
     fields = [
-        F.when(ok, _as_integer(F.col("_p.bytes"))).alias("bytes"),
-        F.when(ok, _as_event_time(F.col("_p.timestamp"))).alias("timestamp"),
-        F.when(ok, _as_string(F.col("_p.app"))).alias("app"),
-        F.when(ok, _as_string(F.col("_p.id"))).alias("id"),
-        F.when(ok, _as_string(F.col("_p.antenna_id"))).alias("antenna_id"),
+        F.when(ok, F.col("_t.bytes")).alias("bytes"),
+        F.when(ok, _event_time(F.col("_t.timestamp"))).alias("timestamp"),
+        *[F.when(ok, _exact_text(raw, f, F.col(f"_t.{f}"))).alias(f) for f in _TEXT_FIELDS],
     ]
     if flag:
-        fields.append(ok.alias("is_object"))
+        fields.append(F.col("_object").alias("is_object"))
     return parsed.select(*keep, *fields)

@@ -29,7 +29,7 @@ WITH parsed AS (
     CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
            THEN to_timestamp(CAST(json_extract(j, '$.timestamp') AS BIGINT))
          WHEN json_type(j, '$.timestamp') = 'VARCHAR'
-              AND regexp_matches(json_extract_string(j, '$.timestamp'), '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:?\d\d)$')
+              AND regexp_matches(json_extract_string(j, '$.timestamp'), '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$')
            THEN TRY_CAST(json_extract_string(j, '$.timestamp') AS TIMESTAMPTZ) END AS "timestamp",
     CASE WHEN json_type(j, '$.app') = 'VARCHAR' THEN json_extract_string(j, '$.app') END AS app,
     CASE WHEN json_type(j, '$.id') = 'VARCHAR' THEN json_extract_string(j, '$.id') END AS id,

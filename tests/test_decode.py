@@ -26,6 +26,8 @@ PAYLOADS = [
     (12, "{}"),
     (13, '{"bytes":1} and more'),
     (14, '{"bytes":1.5,"timestamp":"2020-09-19T19:54:47Z"}'),
+    (15, '{"timestamp":99999999999999999,"id":"123","antenna_id":"true","app":"[x"}'),
+    (16, '{"timestamp":"1600545287","app":["CHAT"],"id":12.5e3,"antenna_id":false}'),
 ]
 
 
@@ -90,3 +92,17 @@ def test_decoding_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert micros == {1: 1600545287, 2: 1600545287, 3: 1600545287}
+
+
+def test_text_that_looks_like_json_stays_text(spark):
+    r = _decoded(spark)[15]
+    assert (r.id, r.antenna_id, r.app) == ("123", "true", "[x")
+
+
+def test_epoch_seconds_beyond_the_timestamp_range_become_null(spark):
+    assert _decoded(spark)[15].timestamp is None
+
+
+def test_digits_in_text_are_not_epoch_seconds_and_non_strings_are_not_text(spark):
+    r = _decoded(spark)[16]
+    assert (r.timestamp, r.app, r.id, r.antenna_id) == (None, None, None, None)
