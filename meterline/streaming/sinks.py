@@ -14,6 +14,7 @@ from meterline.sinks import files
 # The published table is partitioned by the UTC hour of each window, so a micro-batch's
 # duplicate check reads only the hours its windows fall in.
 METRIC_HOUR_COL = "window_hour"
+_FILES_PER_HOUR = 4
 _PUBLISHED_SCHEMA = T.StructType(S.METRIC_SCHEMA.fields + [T.StructField(METRIC_HOUR_COL, T.StringType())])
 
 
@@ -90,7 +91,10 @@ def publish_new_windows(batch: DataFrame, target_path: str) -> None:
             )
             cond = [batch[c].eqNullSafe(existing[c]) for c in ("timestamp", "id", "type")]
             new_rows = batch.join(existing, cond, "left_anti")
-        files.append_partitioned(new_rows, target_path, [METRIC_HOUR_COL])
+        # Streaming micro-batches run without adaptive execution, so the rows are spread
+        # by hand: each hour's windows go to a few tasks, a few files per hour.
+        spread = new_rows.repartition(METRIC_HOUR_COL, F.pmod(F.xxhash64("id", "type"), F.lit(_FILES_PER_HOUR)))
+        spread.write.mode("append").partitionBy(METRIC_HOUR_COL).parquet(target_path)
     finally:
         batch.unpersist()
 
