@@ -1,6 +1,5 @@
 """Batch jobs: reruns change nothing, other hours stay intact, backfills resume."""
 
-import os
 from collections import Counter
 from datetime import datetime, timezone
 
