@@ -1,8 +1,13 @@
 """Approximate aggregates: distinct users per antenna-hour and byte quantiles per app-day.
 
-Both use mergeable sketches (HyperLogLog++ and Greenwald-Khanna quantile summaries), so
+Both use mergeable sketches (an HLL sketch and Greenwald-Khanna quantile summaries), so
 each partition builds a small sketch per group before the shuffle and a hot antenna or
 app never pulls its raw rows into one task.
+
+The distinct-user sketch is `hll_sketch_agg`: it keeps exact hash lists while a group is
+small and switches to HLL registers only when it grows, so an antenna-hour with four
+users reports four. (`approx_count_distinct` starts in register mode, where one hash
+collision among four users is already a 25% error.)
 """
 
 from __future__ import annotations
@@ -12,18 +17,18 @@ from pyspark.sql import functions as F
 
 from meterline.functions.calendar import utc_date, utc_hour_start
 
-# HyperLogLog++ relative standard deviation: 2% keeps almost every estimate within 5%.
-DISTINCT_RSD = 0.02
+# Log2 of the HLL register count: 4096 registers, about 1.6% relative standard error.
+DISTINCT_LG_K = 12
 # Quantile summary accuracy: rank error at most 1/QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_users_by_antenna_hour(archive: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_users_by_antenna_hour(archive: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated distinct non-null user ids per (UTC clock hour, antenna); null antenna is a group."""
     return (
         archive.where(F.col("timestamp").isNotNull())
         .groupBy(utc_hour_start(F.col("timestamp")).alias("timestamp"), "antenna_id")
-        .agg(F.approx_count_distinct("id", rsd).alias("users"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).alias("users"))
         .select("timestamp", "antenna_id", F.col("users").cast("long"))
     )
 
