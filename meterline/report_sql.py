@@ -27,6 +27,7 @@ WITH parsed AS (
     CASE WHEN json_type(j, '$.bytes') IN ('BIGINT', 'UBIGINT')
          THEN TRY_CAST(json_extract(j, '$.bytes') AS BIGINT) END AS bytes,
     CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+              AND abs(TRY_CAST(json_extract(j, '$.timestamp') AS HUGEINT)) <= 9223372036854
            THEN to_timestamp(CAST(json_extract(j, '$.timestamp') AS BIGINT))
          WHEN json_type(j, '$.timestamp') = 'VARCHAR'
               AND regexp_matches(json_extract_string(j, '$.timestamp'), '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$')
