@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import schemas as S
-from meterline.functions.calendar import hour_from_parts
 from meterline.operators import events as E
 from meterline.operators import metrics as M
 from meterline.plans.hourly import HourlyTargets
@@ -31,16 +30,19 @@ UNFILED = "unfiled"
 _PROGRESS_SCHEMA = "chunk STRING"
 
 
-def _chunk_key(df: DataFrame) -> F.Column:
-    any_null = F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull() | F.col("hour").isNull()
-    return F.when(any_null, F.lit(UNFILED)).otherwise(
+def _unfiled() -> F.Column:
+    return F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull() | F.col("hour").isNull()
+
+
+def _chunk_key() -> F.Column:
+    return F.when(_unfiled(), F.lit(UNFILED)).otherwise(
         F.format_string("%04d-%02d-%02d", F.col("year"), F.col("month"), F.col("day"))
     )
 
 
 def _batch_of_row() -> F.Column:
-    filed = hour_from_parts(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
-    return F.when(filed.isNull(), F.lit(UNFILED)).otherwise(
+    # The same key the hourly job gives the run of that hour.
+    return F.when(_unfiled(), F.lit(UNFILED)).otherwise(
         F.format_string("%04d-%02d-%02dT%02d", F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
     )
 
@@ -57,13 +59,13 @@ def archive_chunks(archive: DataFrame) -> list[str]:
 
     Bounded by the number of archived days, so it is safe to bring to the driver.
     """
-    keys = archive.select(_chunk_key(archive).alias("chunk")).distinct().collect()
+    keys = archive.select(_chunk_key().alias("chunk")).distinct().collect()
     return sorted(r["chunk"] for r in keys)
 
 
 def _chunk_filter(chunk: str) -> F.Column:
     if chunk == UNFILED:
-        return F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull() | F.col("hour").isNull()
+        return _unfiled()
     y, m, d = (int(x) for x in chunk.split("-"))
     return (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) & F.col("hour").isNotNull()
 
