@@ -26,6 +26,28 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
     return writer
 
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def start(writer, spark, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming query, optionally with its own number of state partitions.
+
+    A stateful query fixes its shuffle (and state store) partition count when it first
+    starts and keeps it across restarts from the checkpoint. Size it to the state it
+    will hold: the session default suits neither a small backlog (too many tiny state
+    stores) nor a cluster-wide stream (too few). The query takes a copy of the session's
+    settings when it starts, so the setting is restored right after.
+    """
+    if not state_partitions:
+        return writer.start()
+    before = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
 def start_archive(
     archive_rows: DataFrame,
     archive_path: str,
@@ -33,6 +55,7 @@ def start_archive(
     available_now: bool = False,
     processing_time: str | None = None,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every decoded message to Parquet partitioned by UTC year/month/day/hour.
 
@@ -48,7 +71,7 @@ def start_archive(
     )
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, available_now, processing_time).start()
+    return start(_trigger(writer, available_now, processing_time), archive_rows.sparkSession, state_partitions)
 
 
 def start_parquet(
@@ -58,12 +81,13 @@ def start_parquet(
     available_now: bool = False,
     processing_time: str | None = None,
     partition_by: tuple[str, ...] = (),
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append a stream (append output mode) to a Parquet folder, checkpointed."""
     writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer.outputMode("append"), available_now, processing_time).start()
+    return start(_trigger(writer.outputMode("append"), available_now, processing_time), df.sparkSession, state_partitions)
 
 
 def publish_new_windows(batch: DataFrame, target_path: str) -> None:
@@ -105,6 +129,7 @@ def start_metric_publisher(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish closed-window metric rows to a table, so replays never duplicate a window."""
     writer = (
@@ -112,7 +137,7 @@ def start_metric_publisher(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(lambda df, _batch_id: publish_new_windows(df, target_path))
     )
-    return _trigger(writer, available_now, processing_time).start()
+    return start(_trigger(writer, available_now, processing_time), totals.sparkSession, state_partitions)
 
 
 def read_metric_table(spark, target_path: str) -> DataFrame:
