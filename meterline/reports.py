@@ -71,14 +71,17 @@ def enrich_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- hourly metrics over the joined archive ------------------------------------------
 
 def hourly_bytes_by_antenna(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly bytes per antenna over the joined archive, tagged antenna_total_bytes."""
     return M.hourly_totals(_joined(spark, tables_dir), {"antenna_id": S.ANTENNA_TOTAL})
 
 
 def hourly_bytes_by_email(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly bytes per user email over the joined archive, tagged mail_total_bytes."""
     return M.hourly_totals(_joined(spark, tables_dir), {"email": S.MAIL_TOTAL})
 
 
 def hourly_bytes_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly bytes per application over the joined archive, tagged app_total_bytes."""
     return M.hourly_totals(_joined(spark, tables_dir), {"app": S.APP_TOTAL})
 
 
@@ -88,6 +91,7 @@ def combined_hourly_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_quota_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage of each email in each clock hour beside its hourly quota."""
     return M.quota_usage(_joined(spark, tables_dir))
 
 
@@ -97,6 +101,7 @@ def quota_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_users_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten emails with the most bytes in each clock hour."""
     return M.top_emails_by_hour(_joined(spark, tables_dir), 10)
 
 
@@ -118,32 +123,39 @@ def five_minute_metrics_batch(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- sketches ---------------------------------------------------------------------------
 
 def approx_users_by_antenna_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users seen by each antenna in each clock hour."""
     return SK.distinct_users_by_antenna_hour(_archive(spark, tables_dir))
 
 
 def approx_bytes_quantiles_by_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event count, approximate median and 99th percentile of bytes per app and UTC day."""
     return SK.bytes_quantiles_by_app_day(_archive(spark, tables_dir))
 
 
 # --- quality ----------------------------------------------------------------------------
 
 def archive_partition_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive rows filed under an hour that disagrees with their own UTC timestamp."""
     return Q.misfiled_rows(_archive(spark, tables_dir))
 
 
 def unknown_user_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly events and bytes of ids with no user row, which the joined reports drop."""
     return Q.unknown_user_usage(_archive(spark, tables_dir), _users(spark, tables_dir))
 
 
 def user_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User ids loaded more than once, with copy and variant counts."""
     return Q.user_id_conflicts(_users(spark, tables_dir))
 
 
 def duplicate_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads delivered at two or more offsets, with their offset and arrival ranges."""
     return Q.duplicate_messages(_messages(spark, tables_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per event hour: messages, how many arrived over 15 s late, and the largest delay."""
     return Q.arrival_delay_profile(_messages(spark, tables_dir))
 
 
@@ -168,24 +180,30 @@ def message_calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- yearly series ----------------------------------------------------------------------
 
 def series_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The yearly series with year and age converted to integers (bad cells null)."""
     return SR.typed_series(_series(spark, tables_dir))
 
 
 def series_year_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest and largest year of the series."""
     return SR.year_extent(SR.typed_series(_series(spark, tables_dir)))
 
 
 def series_name_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct names in order of first appearance, with their position."""
     return SR.name_domain(SR.typed_series(_series(spark, tables_dir)))
 
 
 def baseline_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years elapsed since 1974 for each line of the series."""
     return SR.baseline_age(SR.typed_series(_series(spark, tables_dir)))
 
 
 def overlay_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed and baseline ages, two rows per line."""
     return SR.overlay_series(SR.typed_series(_series(spark, tables_dir)))
 
 
 def series_rescale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Screen coordinates of each observation."""
     return SR.rescale_series(SR.typed_series(_series(spark, tables_dir)))
