@@ -137,3 +137,22 @@ def antenna_peak_hour(joined: DataFrame) -> DataFrame:
         .where(F.col("_r") == 1)
         .select(F.col("id").alias("antenna_id"), "timestamp", F.col("value").alias("bytes"))
     )
+
+
+def app_share_by_hour(joined: DataFrame) -> DataFrame:
+    """Each application's bytes per clock hour and its share of the hour's joined bytes.
+
+    The share divides by the hour's total over all apps (null apps included); it is null
+    when either total is null or the hour's total is 0. The hour total is a window over
+    the already aggregated (hour, app) rows, so it sees one row per app, never raw events.
+    """
+    per_app = windowed_totals(joined, {"app": S.APP_TOTAL}, HOUR).select(
+        "timestamp", F.col("id").alias("app"), F.col("value").alias("bytes")
+    )
+    hour_total = F.sum("bytes").over(Window.partitionBy("timestamp"))
+    return per_app.select(
+        "timestamp",
+        "app",
+        "bytes",
+        F.when(hour_total != 0, F.col("bytes") / hour_total).alias("share"),
+    )

@@ -110,6 +110,11 @@ def quota_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.quota_headroom(_joined(spark, tables_dir))
 
 
+def app_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each application's share of the joined bytes of every clock hour."""
+    return M.app_share_by_hour(_joined(spark, tables_dir))
+
+
 def antenna_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest clock hour of each antenna over the joined archive."""
     return M.antenna_peak_hour(_joined(spark, tables_dir))
