@@ -10,8 +10,11 @@ BASE_YEAR = 1974
 
 
 def years_since(year: Column, base_year: int = BASE_YEAR) -> Column:
-    """Years elapsed since `base_year` (negative before it; null for null)."""
-    return (year - F.lit(base_year)).cast("int")
+    """Years elapsed since `base_year` (negative before it; null for null).
+
+    Null, not an error, when the difference does not fit an INT.
+    """
+    return F.try_subtract(year.cast("int"), F.lit(base_year))
 
 
 def linear_rescale(value: Column, lo, hi, r0: float, r1: float) -> Column:
@@ -22,8 +25,9 @@ def linear_rescale(value: Column, lo, hi, r0: float, r1: float) -> Column:
     """
     lo_c = lo if isinstance(lo, Column) else F.lit(lo)
     hi_c = hi if isinstance(hi, Column) else F.lit(hi)
-    span = (hi_c - lo_c).cast("double")
-    scaled = F.lit(float(r0)) + (value - lo_c).cast("double") / span * F.lit(float(r1 - r0))
+    # Differences are taken in DOUBLE: integer inputs far apart cannot overflow.
+    span = hi_c.cast("double") - lo_c.cast("double")
+    scaled = F.lit(float(r0)) + (value.cast("double") - lo_c.cast("double")) / span * F.lit(float(r1 - r0))
     return F.when(value.isNull(), F.lit(None).cast("double")).when(
         span == 0, F.lit((r0 + r1) / 2.0)
     ).otherwise(scaled)

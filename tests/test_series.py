@@ -65,3 +65,13 @@ def test_csv_reader_numbers_lines_in_file_order(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(rows) == list(range(1, 2001))
     assert all(rows[i].name == f"Name {i % 7}" and rows[i].year == str(1990 + i % 30) for i in rows)
+
+
+def test_extreme_integers_do_not_overflow(spark):
+    lines = [(1, "-2147483648", "a", "2147483647"), (2, "2147483647", "b", "-2147483648")]
+    typed = _typed(spark, lines)
+    base = {r.line_no: r.baseline_age for r in SR.baseline_age(typed).collect()}
+    assert base == {1: None, 2: 2147483647 - 1974}
+    pts = {r.line_no: (r.x, r.y) for r in SR.rescale_series(typed).collect()}
+    assert pts[1][0] == 0.0 and pts[2][0] == 730.0
+    assert pts[1][1] < 0 < pts[2][1]
