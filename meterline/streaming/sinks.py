@@ -36,7 +36,8 @@ def start(writer, spark, state_partitions: int | None = None) -> StreamingQuery:
     starts and keeps it across restarts from the checkpoint. Size it to the state it
     will hold: the session default suits neither a small backlog (too many tiny state
     stores) nor a cluster-wide stream (too few). The query takes a copy of the session's
-    settings when it starts, so the setting is restored right after.
+    settings when it starts, so the setting is restored right after; start such queries
+    from one thread, since the session's setting changes for that moment.
     """
     if not state_partitions:
         return writer.start()
