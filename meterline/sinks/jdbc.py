@@ -42,3 +42,29 @@ def jdbc_replace_hour(df: DataFrame, url: str, table: str, properties: dict[str,
     """Delete an hour's earlier rows, then append the freshly computed ones."""
     jdbc_delete_hour(df.sparkSession, url, table, properties, hour)
     jdbc_append(df, url, table, properties)
+
+
+def append_new_windows(batch: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Append a micro-batch of closed-window metric rows, skipping those already in the table.
+
+    Reads back only the table rows within the batch's time range (the predicate is
+    pushed to the database), compares null-safely on (timestamp, id, type), and appends
+    the rest: a replayed micro-batch adds nothing. For `foreachBatch`.
+    """
+    from pyspark.sql import functions as F
+
+    batch = batch.persist()
+    try:
+        bounds = batch.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+        if bounds["lo"] is None:
+            return
+        spark = batch.sparkSession
+        existing = (
+            spark.read.jdbc(url, table, properties=properties)
+            .where((F.col("timestamp") >= F.lit(bounds["lo"])) & (F.col("timestamp") <= F.lit(bounds["hi"])))
+            .select("timestamp", "id", "type")
+        )
+        cond = [batch[c].eqNullSafe(existing[c]) for c in ("timestamp", "id", "type")]
+        jdbc_append(batch.join(existing, cond, "left_anti"), url, table, properties)
+    finally:
+        batch.unpersist()

@@ -131,12 +131,18 @@ def start_metric_publisher(
     available_now: bool = False,
     processing_time: str | None = None,
     state_partitions: int | None = None,
+    publish=None,
 ) -> StreamingQuery:
-    """Publish closed-window metric rows to a table, so replays never duplicate a window."""
+    """Publish closed-window metric rows to a table, so replays never duplicate a window.
+
+    The table is a Parquet folder at `target_path`, or whatever `publish(batch)` writes
+    to, for example `lambda b: sinks.jdbc.append_new_windows(b, url, table, props)`.
+    """
+    write = publish or (lambda df: publish_new_windows(df, target_path))
     writer = (
         totals.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _batch_id: publish_new_windows(df, target_path))
+        .foreachBatch(lambda df, _batch_id: write(df))
     )
     return start(_trigger(writer, available_now, processing_time), totals.sparkSession, state_partitions)
 
