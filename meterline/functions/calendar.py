@@ -25,12 +25,6 @@ def utc_hour_start(ts: Column) -> Column:
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(_SECONDS_PER_HOUR)))
 
 
-def utc_window_start(ts: Column, seconds: int) -> Column:
-    """Start of the epoch-aligned tumbling window of `seconds` holding `ts`."""
-    secs = _seconds(ts)
-    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(seconds)))
-
-
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of `ts`."""
     return F.date_from_unix_date(F.floor(_seconds(ts) / _SECONDS_PER_DAY).cast("int"))
