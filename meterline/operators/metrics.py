@@ -156,3 +156,39 @@ def app_share_by_hour(joined: DataFrame) -> DataFrame:
         "bytes",
         F.when(hour_total != 0, F.col("bytes") / hour_total).alias("share"),
     )
+
+
+def antenna_load_anomalies(events: DataFrame, factor: float = 3.0, min_days: int = 3) -> DataFrame:
+    """Antenna-hours whose bytes exceed `factor` times that antenna's usual level.
+
+    The usual level of an antenna at an hour of the day (UTC) is the median of its hourly
+    bytes over the days it carried traffic at that hour; only antenna/hour-of-day pairs
+    seen on at least `min_days` days, with a positive usual level, are judged. All traffic counts, known users or not.
+    Both steps aggregate first (per antenna-hour, then per antenna and hour of day, with
+    mergeable quantile summaries), so a busy antenna never sends its raw events to one
+    task; the levels table has at most 24 rows per antenna.
+    """
+    hourly = (
+        windowed_totals(events, {"antenna_id": S.ANTENNA_TOTAL}, HOUR)
+        .where(F.col("value").isNotNull())
+        .select("timestamp", F.col("id").alias("antenna_id"), F.col("value").alias("bytes"))
+        .withColumn("_hod", F.pmod(F.floor(F.unix_seconds("timestamp") / 3600), F.lit(24)))
+    )
+    levels = (
+        hourly.groupBy("antenna_id", "_hod")
+        .agg(F.percentile_approx("bytes", 0.5, 10_000).alias("typical_bytes"), F.count(F.lit(1)).alias("_days"))
+        .where((F.col("_days") >= min_days) & (F.col("typical_bytes") > 0))
+    )
+    h, lv = hourly.alias("h"), levels.alias("lv")
+    on = [F.col("h.antenna_id").eqNullSafe(F.col("lv.antenna_id")), F.col("h._hod") == F.col("lv._hod")]
+    return (
+        h.join(lv, on, "inner")
+        .where(F.col("h.bytes") > F.lit(factor) * F.col("lv.typical_bytes"))
+        .select(
+            F.col("h.timestamp").alias("timestamp"),
+            F.col("h.antenna_id").alias("antenna_id"),
+            F.col("h.bytes").alias("bytes"),
+            F.col("lv.typical_bytes").cast("long").alias("typical_bytes"),
+            (F.col("h.bytes") / F.col("lv.typical_bytes")).alias("ratio"),
+        )
+    )

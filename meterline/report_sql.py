@@ -356,3 +356,20 @@ SELECT hour_start AS "timestamp", app, bytes,
             THEN CAST(bytes AS DOUBLE) / CAST(sum(bytes) OVER (PARTITION BY hour_start) AS DOUBLE) END AS share
 FROM a
 """
+
+ANTENNA_HOURS_OVER_THREE_TIMES_USUAL = """
+WITH h AS (
+  SELECT to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS "timestamp", antenna_id,
+         CAST(sum(bytes) AS BIGINT) AS bytes,
+         CAST(floor(epoch("timestamp") / 3600) AS BIGINT) % 24 AS hod
+  FROM usage_archive WHERE "timestamp" IS NOT NULL
+  GROUP BY 1, 2, 4 HAVING sum(bytes) IS NOT NULL
+), lv AS (
+  SELECT antenna_id, hod, quantile_disc(bytes, 0.5) AS typical_bytes, count(*) AS days
+  FROM h GROUP BY 1, 2 HAVING count(*) >= 3 AND quantile_disc(bytes, 0.5) > 0
+)
+SELECT h."timestamp", h.antenna_id, h.bytes, CAST(lv.typical_bytes AS BIGINT) AS typical_bytes,
+       CAST(h.bytes AS DOUBLE) / CAST(lv.typical_bytes AS DOUBLE) AS ratio
+FROM h JOIN lv ON h.antenna_id IS NOT DISTINCT FROM lv.antenna_id AND h.hod = lv.hod
+WHERE h.bytes > 3.0 * lv.typical_bytes
+"""

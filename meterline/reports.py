@@ -115,6 +115,11 @@ def app_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.app_share_by_hour(_joined(spark, tables_dir))
 
 
+def antenna_load_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Antenna-hours carrying over three times the antenna's median for that hour of day."""
+    return M.antenna_load_anomalies(_archive(spark, tables_dir))
+
+
 def antenna_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Busiest clock hour of each antenna over the joined archive."""
     return M.antenna_peak_hour(_joined(spark, tables_dir))
