@@ -64,3 +64,14 @@ def test_top_emails_rank_by_usage_then_email(spark):
     got = M.top_emails_by_hour(E.enrich_archive(archive_df(spark, rows), users), 10).orderBy("rank").collect()
     assert [r.email for r in got[:3]] == ["e00@x", "e01@x", "e02@x"]
     assert len(got) == 10 and [r.rank for r in got] == list(range(1, 11))
+
+
+def test_load_anomaly_needs_three_days_and_three_times_the_median(spark):
+    day = 86400
+    rows = [(d * day + 36000, "u1", "A", "CHAT", b) for d, b in enumerate([100, 100, 100, 500])]
+    rows += [(d * day + 36000, "u1", "B", "CHAT", b) for d, b in enumerate([10, 900])]  # two days only
+    rows += [(d * day + 39600, "u1", "C", "CHAT", b) for d, b in enumerate([0, 0, 0, 5])]  # usual level 0
+    got = M.antenna_load_anomalies(archive_df(spark, rows)).collect()
+    assert [(r.antenna_id, r.timestamp, r.bytes, r.typical_bytes, r.ratio) for r in got] == [
+        ("A", at(3 * day + 36000), 500, 100, 5.0)
+    ]
