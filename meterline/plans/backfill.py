@@ -1,7 +1,7 @@
 """Backfill: the hourly job over every archived hour, resumable after a stop.
 
-Hours are processed a chunk at a time (a UTC day by default). Within a chunk all hours
-run as one set of Spark jobs: metrics and violations are computed per filed hour (the
+Hours are processed a chunk (a UTC day) at a time; several chunks may share one scan.
+Within a chunk all hours run as one set of Spark jobs: metrics and violations are computed per filed hour (the
 batch that publishes them) and written with dynamic partition overwrite, and the chunk's
 history partitions are rewritten the same way. When a chunk's writes are done its key is
 appended to a progress table; a restarted backfill skips chunks found there, and a chunk
@@ -14,6 +14,7 @@ every archived row is counted exactly once.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +71,13 @@ def _chunk_filter(chunk: str) -> F.Column:
     return (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) & F.col("hour").isNotNull()
 
 
-def run_chunk(archive: DataFrame, users: DataFrame, chunk: str, targets: HourlyTargets) -> None:
-    """Publish metrics, violations and history for every filed hour of one chunk.
+def run_chunks(archive: DataFrame, users: DataFrame, chunks: list[str], targets: HourlyTargets) -> None:
+    """Publish metrics, violations and history for every filed hour of some chunks.
 
-    `users` is the join side from `events.prepare_users`.
+    `users` is the join side from `events.prepare_users`. The chunks share one scan.
     """
-    rows = archive.where(_chunk_filter(chunk)).withColumn(MT.BATCH_COL, _batch_of_row())
+    keep = reduce(lambda a, b: a | b, [_chunk_filter(c) for c in chunks])
+    rows = archive.where(keep).withColumn(MT.BATCH_COL, _batch_of_row())
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         joined = E.enrich(rows, users, prepared=True)
@@ -95,31 +97,37 @@ def run_backfill(
     targets: HourlyTargets,
     progress_path: str,
     max_chunks: int | None = None,
-    concurrent_chunks: int = 4,
+    concurrent_jobs: int = 4,
+    chunks_per_job: int = 1,
 ) -> list[str]:
     """Process every archive chunk not yet finished; returns the chunks processed now.
 
     `max_chunks` stops after that many chunks (a planned stop, as when a run's time
-    window ends); calling again resumes with the next unfinished chunk. Up to
-    `concurrent_chunks` chunks run at once as separate Spark jobs: they write disjoint
-    partitions, each through its own staging folder.
+    window ends); calling again resumes with the next unfinished chunk. Each Spark job
+    handles `chunks_per_job` chunks with one scan (more chunks per job means fewer scans
+    of an archive that is not partitioned by day, at the price of coarser resumption),
+    and up to `concurrent_jobs` jobs run at once: they write disjoint partitions, each
+    through its own staging folder.
     """
     done = finished_chunks(spark, progress_path)
     todo = [c for c in archive_chunks(archive) if c not in done]
     if max_chunks is not None:
         todo = todo[:max_chunks]
     users = E.prepare_users(users)
-
-    def one(chunk: str) -> str:
-        run_chunk(archive, users, chunk, targets)
-        # One folder per chunk: concurrent writers never share a commit folder.
-        spark.createDataFrame([(chunk,)], _PROGRESS_SCHEMA).write.mode("overwrite").parquet(
-            f"{progress_path}/{chunk}"
-        )
-        return chunk
-
-    with ThreadPoolExecutor(max_workers=max(1, concurrent_chunks)) as pool:
-        return list(pool.map(one, todo))
+    step = max(1, chunks_per_job)
+    groups = [todo[i : i + step] for i in range(0, len(todo), step)]
+
+    def one(group: list[str]) -> list[str]:
+        run_chunks(archive, users, group, targets)
+        for chunk in group:
+            # One folder per chunk: concurrent writers never share a commit folder.
+            spark.createDataFrame([(chunk,)], _PROGRESS_SCHEMA).write.mode("overwrite").parquet(
+                f"{progress_path}/{chunk}"
+            )
+        return group
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        return [chunk for group in pool.map(one, groups) for chunk in group]
 
 
 def complete_hourly_metrics(spark: SparkSession, targets: HourlyTargets) -> DataFrame:

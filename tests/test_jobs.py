@@ -95,3 +95,16 @@ def test_metric_batch_key_is_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert key == MT.batch_key(H) == "2026-03-04T20"
+
+
+def test_backfill_with_several_chunks_per_job_gives_the_same_tables(spark, sf001, scratch_dir):
+    archive, users = _tables(spark, sf001)
+    one, grouped = _targets(f"{scratch_dir}/one"), _targets(f"{scratch_dir}/grouped")
+    B.run_backfill(spark, archive, users, one, f"{scratch_dir}/p1")
+    done = B.run_backfill(spark, archive, users, grouped, f"{scratch_dir}/p2", concurrent_jobs=2, chunks_per_job=3)
+    assert sorted(done) == B.archive_chunks(archive)
+    for read in (MT.read_metrics, MT.read_overages):
+        assert _rows(read(spark, one.metrics if read is MT.read_metrics else one.overages)) == _rows(
+            read(spark, grouped.metrics if read is MT.read_metrics else grouped.overages)
+        )
+    assert _rows(files.read_history(spark, grouped.history)) == _rows(archive)
