@@ -108,3 +108,14 @@ def test_backfill_with_several_chunks_per_job_gives_the_same_tables(spark, sf001
             read(spark, grouped.metrics if read is MT.read_metrics else grouped.overages)
         )
     assert _rows(files.read_history(spark, grouped.history)) == _rows(archive)
+
+
+def test_hour_without_rows_clears_its_earlier_rows(spark, sf001, scratch_dir):
+    archive, users = _tables(spark, sf001)
+    path = f"{scratch_dir}/bytes_hourly"
+    empty_hour = datetime(2030, 1, 1, 5, tzinfo=timezone.utc)
+    stale = spark.createDataFrame([(datetime(2030, 1, 1, 5), "A", 1, "antenna_total_bytes")], "timestamp timestamp, id string, value long, type string")
+    MT.seed_from_published(stale, path)
+    assert MT.read_metrics(spark, path).count() == 1
+    RP.replace_hourly_metrics(archive, users, empty_hour, path)
+    assert MT.read_metrics(spark, path).count() == 0
