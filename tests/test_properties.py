@@ -59,3 +59,13 @@ def test_five_minute_totals_roll_up_to_hourly_when_all_users_are_known(spark, ev
     )
     hourly = M.hourly_totals(E.enrich_archive(archive, users_df(spark)), {"antenna_id": S.ANTENNA_TOTAL}).collect()
     assert {(r.timestamp, r.id, r.value) for r in rolled} == {(r.timestamp, r.id, r.value) for r in hourly}
+
+
+@SETTINGS
+@given(st.sets(st.integers(-(10**12), 10**12), min_size=1, max_size=60), st.integers(1, 10**6))
+def test_global_row_number_matches_a_sort(spark, values, width):
+    from meterline.operators.ranking import global_row_number
+
+    df = spark.createDataFrame([(v,) for v in values], "k long")
+    got = {r.k: r.n for r in global_row_number(df, "k", "n", bucket_width=width).collect()}
+    assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
