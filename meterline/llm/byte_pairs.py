@@ -31,7 +31,7 @@ MOST_KEPT = 400_000
 BATCH_BYTES = 4 << 20
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that vocabulary files write for bytes: printable ones stand for themselves."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in set(plain)]
@@ -43,7 +43,7 @@ class BytePairs:
 
     def __init__(self, description: str):
         d = json.loads(description)
-        letters = _byte_letters()
+        letters = byte_letters()
         to_bytes = lambda token: bytes(letters[c] for c in token)
         model = d["model"]
         self.ids = {to_bytes(t): i for t, i in model["vocab"].items()}

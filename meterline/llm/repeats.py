@@ -106,7 +106,7 @@ def _in_order(table: pa.Table) -> pa.Table:
     return table.take(pc.sort_indices(table, sort_keys=keys, null_placement="at_start"))
 
 
-def _send(block: int, buckets: int, keys: np.ndarray, *more: np.ndarray) -> pa.Table:
+def send_by_range(block: int, buckets: int, keys: np.ndarray, *more: np.ndarray) -> pa.Table:
     """Sorted keys cut by range into one row for each owner."""
     owner = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     cuts = np.searchsorted(owner, np.arange(buckets + 1))
@@ -261,11 +261,11 @@ def without_repeats(
 
     def send_phrases(key: tuple, table: pa.Table) -> pa.Table:
         b = _Block(table, w)
-        return _send(key[0].as_py(), buckets, b.anchors[b.firsts], b.whole[b.firsts])
+        return send_by_range(key[0].as_py(), buckets, b.anchors[b.firsts], b.whole[b.firsts])
 
     def send_windows(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         _, found = _Block(table, w, answers).single_windows()
-        return _send(key[0].as_py(), buckets, found[distinct(found)[0]])
+        return send_by_range(key[0].as_py(), buckets, found[distinct(found)[0]])
 
     def finish(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         b = _Block(table, w, answers)
