@@ -31,15 +31,20 @@ _BYTES_PER_ODDS = 1.5
 def learn_dictionaries(docs: DataFrame, passages: int = 300, sampled_docs: int = 2_000) -> dict[str, bytes]:
     """A raw-content dictionary for each `lang` of `docs`.
 
-    It holds at most `passages` passages of 400 characters, chosen by hash from at most
+    It holds at most `passages` passages of 400 characters, chosen by hash from about
     `sampled_docs` documents of the language: the only training data that is used.
     """
-    by_hash = Window.partitionBy("lang").orderBy("h", "text")
-    some = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("h"))
-    some = some.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= sampled_docs)
+    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return {}
+    # Each document draws a number by its hash; a language keeps about `sampled_docs` of them.
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(1e6 * min(1.0, sampled_docs / n)) + 1)])
+    some = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")])
     at = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("text")), F.lit(_PASSAGE)))
     cut = some.select("lang", "text", at.alias("at")).select("lang", F.expr(f"substring(text, at, {_PASSAGE})").alias("text"))
-    cut = cut.withColumn("h", F.xxhash64("text")).withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= passages)
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    cut = cut.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= passages)
     parts: dict[str, list[str]] = {}
     for row in cut.orderBy("lang", "n").collect():
         parts.setdefault(row["lang"], []).append(row["text"])
