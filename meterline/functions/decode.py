@@ -9,7 +9,7 @@ Handsets are not trusted, so decoding never fails; a bad value becomes null:
 * `app`, `id` and `antenna_id` are kept only when they are JSON strings;
 * key order does not matter, extra fields are ignored, a missing field nulls only itself.
 
-The payload is parsed once by `from_json`. `bytes` is read as BIGINT, which takes only
+The payload is parsed once by `from_json`, strictly: no single quotes, no NaN. `bytes` is read as BIGINT, which takes only
 JSON integers. `timestamp` is read as a VARIANT, which keeps its JSON type: an integer
 becomes epoch seconds (null when too large for a timestamp), text is parsed with a
 strict ISO-8601 format that requires the offset. The text fields are read as STRING,
@@ -24,11 +24,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TEXT_FIELDS = ("app", "id", "antenna_id")
-_PARSE_SCHEMA = "`bytes` BIGINT, `timestamp` VARIANT, `app` STRING, `id` STRING, `antenna_id` STRING"
+_OBJECT = "`bytes` BIGINT, `timestamp` VARIANT, `app` STRING, `id` STRING, `antenna_id` STRING"
+_PARSE_SCHEMA = f"`v` ARRAY<STRUCT<{_OBJECT.replace('` ', '`: ')}>>"
 
-# ISO-8601 date-time with a zone offset (Z or +hh:mm) and an optional fraction of second.
-ISO_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE"}
+# ISO-8601 date-times with a zone offset (Z or +hh:mm, +hhmm, +hh); seconds may be left out.
+ISO_OFFSET_FORMATS = tuple(f"yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]{zone}" for zone in ("XXX", "XX", "X"))
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # JSON text of a non-string value: true, false, a number, an object or an array.
 _JSON_LITERAL = r"^(true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|[\[{].*)$"
@@ -38,8 +39,7 @@ _JSON_SPACE = " \t\r\n"
 
 
 def _object_shape(payload: Column) -> Column:
-    # A JSON object starts with "{" and ends with "}" once surrounding white space is cut;
-    # `from_json` accepts a leading object followed by other text, so this check is needed.
+    # A JSON object starts with "{" and ends with "}" once surrounding white space is cut.
     text = F.trim(payload, F.lit(_JSON_SPACE))
     return text.startswith("{") & text.endswith("}")
 
@@ -60,12 +60,7 @@ def _event_time(value: Column) -> Column:
     seconds = F.when(kind == "BIGINT", F.variant_get(value, "$", "bigint"))
     from_seconds = F.when(F.abs(seconds) <= F.lit(_MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
     text = F.when(kind == "STRING", F.variant_get(value, "$", "string"))
-    return F.coalesce(from_seconds, F.try_to_timestamp(text, F.lit(ISO_OFFSET_FORMAT)))
-
-
-def is_json_object(payload: Column) -> Column:
-    """True when the payload is one JSON object (false for null, arrays, scalars, bad text)."""
-    return F.coalesce(_object_shape(payload) & F.json_object_keys(payload).isNotNull(), F.lit(False))
+    return F.coalesce(from_seconds, *[F.try_to_timestamp(text, F.lit(f)) for f in ISO_OFFSET_FORMATS])
 
 
 def decode_messages(
@@ -81,11 +76,14 @@ def decode_messages(
     # The parse is emitted through a one-element generator: Catalyst pushes filters on
     # decoded fields down to the generator's output but not into it, so a later filter
     # cannot copy the parse into its own condition and run it again for every field.
-    parts = [F.from_json(payload, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_t"), _object_shape(payload).alias("_shape")]
-    if flag:
-        parts.append(is_json_object(payload).alias("_object"))
+    # The payload is parsed as the only element of an array: text after the object then
+    # makes a second element or an error instead of being passed over.
+    listed = F.concat(F.lit('{"v":['), payload, F.lit("]}"))
+    parts = [F.from_json(listed, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("_all"), _object_shape(payload).alias("_shape")]
     parsed = messages.select(*keep, payload.alias("_payload"), F.inline(F.array(F.struct(*parts))))
-    ok = F.coalesce(F.col("_shape"), F.lit(False))
+    ok = F.coalesce(F.col("_shape") & (F.size("_all.v") == 1) & F.get("_all.v", F.lit(0)).isNotNull(), F.lit(False))
+    parsed = parsed.select(*keep, "_payload", ok.alias("_ok"), F.get("_all.v", F.lit(0)).alias("_t"))
+    ok = F.col("_ok")
     raw = F.col("_payload")
     fields = [
         F.when(ok, F.col("_t.bytes")).alias("bytes"),
@@ -93,5 +91,5 @@ def decode_messages(
         *[F.when(ok, _exact_text(raw, f, F.col(f"_t.{f}"))).alias(f) for f in _TEXT_FIELDS],
     ]
     if flag:
-        fields.append(F.col("_object").alias("is_object"))
+        fields.append(ok.alias("is_object"))
     return parsed.select(*keep, *fields)

@@ -10,7 +10,7 @@ The same functions serve batch DataFrames and watermarked streams.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline import schemas as S
@@ -18,6 +18,14 @@ from meterline import schemas as S
 HOUR = "1 hour"
 FIVE_MINUTES = "5 minutes"
 
+# Timestamps reach about 9.2e12 seconds from the epoch; a window around one needs some room.
+_LAST_WINDOWED_SECOND = 9_223_372_036_854 - 86_400
+
+
+def has_window(timestamp: Column) -> Column:
+    """Whether an event time is known and a window around it can be represented."""
+    return F.coalesce(F.abs(F.unix_seconds(timestamp)) <= _LAST_WINDOWED_SECOND, F.lit(False))
+
 
 def windowed_totals(
     events: DataFrame,
@@ -31,7 +39,7 @@ def windowed_totals(
 
     Windows are epoch-aligned and half-open, `[start, start + duration)`. Rows without
     an event time are skipped. A null key is its own group; `value` is null when every
-    value of the group is null. A window with no rows yields no row. `extra_keys` are
+    value of the group is null or their sum exceeds a BIGINT. A window with no rows yields no row. `extra_keys` are
     grouped on as well and kept after the four metric columns.
     """
     pairs = F.array(
@@ -40,10 +48,10 @@ def windowed_totals(
             for key, tag in families.items()
         ]
     )
-    fanned = events.where(F.col(time_col).isNotNull()).select(
+    fanned = events.where(has_window(F.col(time_col))).select(
         *extra_keys, F.window(time_col, duration).alias("window"), value_col, F.inline(pairs)
     )
-    return fanned.groupBy(*extra_keys, "window", "id", "type").agg(F.sum(value_col).alias("value")).select(
+    return fanned.groupBy(*extra_keys, "window", "id", "type").agg(F.try_sum(value_col).alias("value")).select(
         F.col("window.start").alias("timestamp"), "id", "value", "type", *extra_keys
     )
 
@@ -65,9 +73,9 @@ def quota_usage(joined: DataFrame, duration: str = HOUR, extra_keys: tuple[str,
     joined rows (users sharing an email merge). Each hour stands alone.
     """
     return (
-        joined.where(F.col("timestamp").isNotNull())
+        joined.where(has_window(F.col("timestamp")))
         .groupBy(*extra_keys, F.window("timestamp", duration).alias("window"), "email")
-        .agg(F.sum("bytes").alias("usage"), F.max("quota").alias("quota"))
+        .agg(F.try_sum("bytes").alias("usage"), F.max("quota").alias("quota"))
         .select("email", "usage", "quota", F.col("window.start").alias("timestamp"), *extra_keys)
     )
 
@@ -91,9 +99,9 @@ def top_emails_by_hour(joined: DataFrame, k: int = 10) -> DataFrame:
     the shuffle (a partial window group limit), so no hour is sorted whole in one task.
     """
     usage = (
-        joined.where(F.col("timestamp").isNotNull() & F.col("email").isNotNull())
+        joined.where(has_window(F.col("timestamp")) & F.col("email").isNotNull())
         .groupBy(F.window("timestamp", HOUR).alias("window"), "email")
-        .agg(F.sum("bytes").alias("usage"))
+        .agg(F.try_sum("bytes").alias("usage"))
         .where(F.col("usage").isNotNull())
         .select(F.col("window.start").alias("timestamp"), "email", "usage")
     )
@@ -124,13 +132,15 @@ def quota_headroom(joined: DataFrame, warn_share: float = 0.8) -> DataFrame:
     )
 
 
-def antenna_peak_hour(joined: DataFrame) -> DataFrame:
+def antenna_peak_hour(events: DataFrame) -> DataFrame:
     """For each antenna, the clock hour with the most bytes (ties: the earliest hour).
 
+    Capacity serves all traffic, so `events` should not be limited to known users.
+
     Totals are aggregated per (antenna, hour) first, so the ranking window sees at most
     one row per hour of each antenna, whatever the antenna's traffic.
     """
-    hourly = windowed_totals(joined, {"antenna_id": S.ANTENNA_TOTAL}, HOUR).where(F.col("value").isNotNull())
+    hourly = windowed_totals(events, {"antenna_id": S.ANTENNA_TOTAL}, HOUR).where(F.col("value").isNotNull())
     w = Window.partitionBy("id").orderBy(F.col("value").desc(), F.col("timestamp").asc())
     return (
         hourly.withColumn("_r", F.row_number().over(w))
@@ -139,17 +149,17 @@ def antenna_peak_hour(joined: DataFrame) -> DataFrame:
     )
 
 
-def app_share_by_hour(joined: DataFrame) -> DataFrame:
-    """Each application's bytes per clock hour and its share of the hour's joined bytes.
+def app_share_by_hour(events: DataFrame) -> DataFrame:
+    """Each application's bytes per clock hour and its share of the hour's bytes, all traffic counted.
 
     The share divides by the hour's total over all apps (null apps included); it is null
     when either total is null or the hour's total is 0. The hour total is a window over
     the already aggregated (hour, app) rows, so it sees one row per app, never raw events.
     """
-    per_app = windowed_totals(joined, {"app": S.APP_TOTAL}, HOUR).select(
+    per_app = windowed_totals(events, {"app": S.APP_TOTAL}, HOUR).select(
         "timestamp", F.col("id").alias("app"), F.col("value").alias("bytes")
     )
-    hour_total = F.sum("bytes").over(Window.partitionBy("timestamp"))
+    hour_total = F.try_sum("bytes").over(Window.partitionBy("timestamp"))
     return per_app.select(
         "timestamp",
         "app",
@@ -164,31 +174,19 @@ def antenna_load_anomalies(events: DataFrame, factor: float = 3.0, min_days: int
     The usual level of an antenna at an hour of the day (UTC) is the median of its hourly
     bytes over the days it carried traffic at that hour; only antenna/hour-of-day pairs
     seen on at least `min_days` days, with a positive usual level, are judged. All traffic counts, known users or not.
-    Both steps aggregate first (per antenna-hour, then per antenna and hour of day, with
-    mergeable quantile summaries), so a busy antenna never sends its raw events to one
-    task; the levels table has at most 24 rows per antenna.
+    Events are summed per antenna-hour first; the median is taken over those few rows.
     """
     hourly = (
         windowed_totals(events, {"antenna_id": S.ANTENNA_TOTAL}, HOUR)
         .where(F.col("value").isNotNull())
         .select("timestamp", F.col("id").alias("antenna_id"), F.col("value").alias("bytes"))
-        .withColumn("_hod", F.pmod(F.floor(F.unix_seconds("timestamp") / 3600), F.lit(24)))
     )
-    levels = (
-        hourly.groupBy("antenna_id", "_hod")
-        .agg(F.percentile_approx("bytes", 0.5, 10_000).alias("typical_bytes"), F.count(F.lit(1)).alias("_days"))
-        .where((F.col("_days") >= min_days) & (F.col("typical_bytes") > 0))
-    )
-    h, lv = hourly.alias("h"), levels.alias("lv")
-    on = [F.col("h.antenna_id").eqNullSafe(F.col("lv.antenna_id")), F.col("h._hod") == F.col("lv._hod")]
+    hour_of_day = F.pmod(F.floor(F.unix_seconds("timestamp") / 3600), F.lit(24))
+    same_hour = Window.partitionBy("antenna_id", hour_of_day)
     return (
-        h.join(lv, on, "inner")
-        .where(F.col("h.bytes") > F.lit(factor) * F.col("lv.typical_bytes"))
-        .select(
-            F.col("h.timestamp").alias("timestamp"),
-            F.col("h.antenna_id").alias("antenna_id"),
-            F.col("h.bytes").alias("bytes"),
-            F.col("lv.typical_bytes").cast("long").alias("typical_bytes"),
-            (F.col("h.bytes") / F.col("lv.typical_bytes")).alias("ratio"),
-        )
+        hourly.withColumn("typical_bytes", F.percentile_approx("bytes", 0.5, 10_000).over(same_hour).cast("long"))
+        .withColumn("_days", F.count(F.lit(1)).over(same_hour))
+        .where((F.col("_days") >= min_days) & (F.col("typical_bytes") > 0))
+        .where(F.col("bytes") > F.lit(factor) * F.col("typical_bytes"))
+        .select("timestamp", "antenna_id", "bytes", "typical_bytes", (F.col("bytes") / F.col("typical_bytes")).alias("ratio"))
     )

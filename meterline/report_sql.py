@@ -340,17 +340,22 @@ SELECT email, hour_start AS "timestamp", usage, quota,
 FROM u
 """
 
-BUSIEST_HOUR_PER_ANTENNA = _JOINED + """
+_ALL_TRAFFIC = """
+WITH traffic AS (
+  SELECT *, to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS hour_start FROM usage_archive WHERE "timestamp" IS NOT NULL
+)"""
+
+BUSIEST_HOUR_PER_ANTENNA = _ALL_TRAFFIC + """
 , h AS (
-  SELECT antenna_id, hour_start, CAST(sum(bytes) AS BIGINT) AS bytes FROM joined GROUP BY 1, 2 HAVING sum(bytes) IS NOT NULL
+  SELECT antenna_id, hour_start, CAST(sum(bytes) AS BIGINT) AS bytes FROM traffic GROUP BY 1, 2 HAVING sum(bytes) IS NOT NULL
 )
 SELECT antenna_id, hour_start AS "timestamp", bytes FROM (
   SELECT *, row_number() OVER (PARTITION BY antenna_id ORDER BY bytes DESC, hour_start) AS r FROM h
 ) WHERE r = 1
 """
 
-APP_SHARE_OF_HOURLY_BYTES = _JOINED + """
-, a AS (SELECT hour_start, app, CAST(sum(bytes) AS BIGINT) AS bytes FROM joined GROUP BY 1, 2)
+APP_SHARE_OF_HOURLY_BYTES = _ALL_TRAFFIC + """
+, a AS (SELECT hour_start, app, CAST(sum(bytes) AS BIGINT) AS bytes FROM traffic GROUP BY 1, 2)
 SELECT hour_start AS "timestamp", app, bytes,
        CASE WHEN sum(bytes) OVER (PARTITION BY hour_start) <> 0
             THEN CAST(bytes AS DOUBLE) / CAST(sum(bytes) OVER (PARTITION BY hour_start) AS DOUBLE) END AS share

@@ -111,8 +111,8 @@ def quota_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def app_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each application's share of the joined bytes of every clock hour."""
-    return M.app_share_by_hour(_joined(spark, tables_dir))
+    """Each application's share of all bytes of every clock hour."""
+    return M.app_share_by_hour(_archive(spark, tables_dir))
 
 
 def antenna_load_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,8 +121,8 @@ def antenna_load_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def antenna_peak_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Busiest clock hour of each antenna over the joined archive."""
-    return M.antenna_peak_hour(_joined(spark, tables_dir))
+    """Busiest clock hour of each antenna over all archived traffic."""
+    return M.antenna_peak_hour(_archive(spark, tables_dir))
 
 
 def five_minute_metrics_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
