@@ -1,9 +1,10 @@
 """Backfill: the hourly job over every archived hour, resumable after a stop.
 
 Hours are processed a chunk (a UTC day) at a time; several chunks may share one scan.
-Within a chunk all hours run as one set of Spark jobs: metrics and violations are computed per filed hour (the
-batch that publishes them) and written with dynamic partition overwrite, and the chunk's
-history partitions are rewritten the same way. When a chunk's writes are done its key is
+Within a chunk all hours run as one set of Spark jobs: metrics and each email's usage are
+computed per filed hour (the batch that publishes them) and written with dynamic partition
+overwrite, and the chunk's history partitions are rewritten the same way. Violations are
+judged at the end, over the usage of all batches. When a chunk's writes are done its key is
 appended to a progress table; a restarted backfill skips chunks found there, and a chunk
 interrupted half-way is simply redone, since its writes replace partitions.
 
@@ -16,7 +17,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,23 +71,40 @@ def _chunk_filter(chunk: str) -> F.Column:
     return (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) & F.col("hour").isNotNull()
 
 
+def _batches_of(chunk: str) -> set[str]:
+    return {UNFILED} if chunk == UNFILED else {f"{chunk}T{hour:02d}" for hour in range(24)}
+
+
 def run_chunks(archive: DataFrame, users: DataFrame, chunks: list[str], targets: HourlyTargets) -> None:
-    """Publish metrics, violations and history for every filed hour of some chunks.
+    """Publish metrics, usage and history for every filed hour of some chunks.
 
-    `users` is the join side from `events.prepare_users`. The chunks share one scan.
+    `users` is the join side from `events.prepare_users`. Each of the three tables reads the
+    chunks' rows anew: from a partitioned archive that is a few folders and a few columns,
+    where keeping whole days in memory would spill.
     """
     keep = reduce(lambda a, b: a | b, [_chunk_filter(c) for c in chunks])
     rows = archive.where(keep).withColumn(MT.BATCH_COL, _batch_of_row())
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        joined = E.enrich(rows, users, prepared=True)
-        # The batch is a grouping key too, so each filed hour's run publishes its own rows.
-        batch = (MT.BATCH_COL,)
-        MT.replace_batches(M.windowed_totals(joined, S.HOURLY_FAMILIES, M.HOUR, extra_keys=batch), targets.metrics)
-        MT.replace_batches(M.over_quota(M.quota_usage(joined, extra_keys=batch)), targets.overages)
-        files.overwrite_partitions(rows.select(*S.ARCHIVE_SCHEMA.fieldNames()), targets.history, S.PARTITION_COLUMNS)
-    finally:
-        rows.unpersist()
+    joined = E.enrich(rows, users, prepared=True)
+    # The batch is a grouping key too, so each filed hour's run publishes its own rows.
+    batch = (MT.BATCH_COL,)
+    batches = set().union(*map(_batches_of, chunks))
+    MT.replace_batches(M.windowed_totals(joined, S.HOURLY_FAMILIES, M.HOUR, extra_keys=batch), targets.metrics, batches)
+    MT.replace_batches(M.quota_usage(joined, extra_keys=batch), targets.usage, batches)
+    files.overwrite_partitions(rows.select(*S.ARCHIVE_SCHEMA.fieldNames()), targets.history, S.PARTITION_COLUMNS)
+
+
+def publish_violations(spark: SparkSession, targets: HourlyTargets) -> None:
+    """Judge every email's hour over all rows of that hour, wherever they were filed.
+
+    Rows filed under another hour belong to the same quota, so usage is merged first. Each
+    violation is published under its own clock hour; hours without one are emptied.
+    """
+    usage = MT.read_table(spark, targets.usage, S.OVERAGE_SCHEMA)
+    merged = usage.groupBy("email", "timestamp").agg(F.try_sum("usage").alias("usage"), F.max("quota").alias("quota"))
+    rows = M.over_quota(merged.select(*S.OVERAGE_SCHEMA.fieldNames())).withColumn(MT.BATCH_COL, MT.batch_key_col(F.col("timestamp")))
+    filed = MT.read_table(spark, targets.usage, S.OVERAGE_SCHEMA, with_batch=True)
+    hours = filed.select(MT.BATCH_COL).union(filed.select(MT.batch_key_col(F.col("timestamp")))).distinct()
+    MT.replace_batches(rows, targets.overages, {r[0] for r in hours.collect()})
 
 
 def run_backfill(
@@ -127,7 +144,9 @@ def run_backfill(
         return group
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
-        return [chunk for group in pool.map(one, groups) for chunk in group]
+        finished = [chunk for group in pool.map(one, groups) for chunk in group]
+    publish_violations(spark, targets)
+    return finished
 
 
 def complete_hourly_metrics(spark: SparkSession, targets: HourlyTargets) -> DataFrame:
@@ -139,6 +158,6 @@ def complete_hourly_metrics(spark: SparkSession, targets: HourlyTargets) -> Data
     return (
         MT.read_metrics(spark, targets.metrics)
         .groupBy("timestamp", "id", "type")
-        .agg(F.sum("value").alias("value"))
+        .agg(F.try_sum("value").alias("value"))
         .select("timestamp", "id", "value", "type")
     )

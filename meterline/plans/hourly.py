@@ -12,6 +12,7 @@ H's partition, so running H again leaves every output as it was.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -35,6 +36,16 @@ class HourlyTargets:
     overages: str
     history: str
 
+    @property
+    def usage(self) -> str:
+        """Where a backfill keeps each email's hourly usage before judging it."""
+        return f"{self.overages}_usage"
+
+
+#: Writes one of the tables "metrics" and "overages" for the run of an hour, replacing what
+#: earlier runs of that hour wrote: (table, rows, hour).
+Publish = Callable[[str, DataFrame, datetime], None]
+
 
 def hourly_outputs(joined: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(metric rows, violation rows) of a joined slice; rows without timestamp are skipped."""
@@ -47,15 +58,22 @@ def run_hour(
     users: DataFrame,
     hour: datetime,
     targets: HourlyTargets,
+    publish: Publish | None = None,
 ) -> None:
-    """Process one archived hour end to end (see the module description)."""
+    """Process one archived hour end to end (see the module description).
+
+    `publish` writes metrics and violations elsewhere than the target folders, for example
+    to a database with `sinks.jdbc.jdbc_replace_hour`.
+    """
+    paths = {"metrics": targets.metrics, "overages": targets.overages}
+    write = publish or (lambda table, rows, of: MT.replace_batch(rows, paths[table], of))
     h = E.utc_hour(hour)
     slice_df = E.hour_slice(archive, h).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         joined = E.enrich_archive(slice_df, users)
         metrics, violations = hourly_outputs(joined)
-        MT.replace_batch(metrics, targets.metrics, h)
-        MT.replace_batch(violations, targets.overages, h)
+        write("metrics", metrics, h)
+        write("overages", violations, h)
         files.rewrite_history_hour(slice_df, targets.history, h)
     finally:
         slice_df.unpersist()

@@ -51,8 +51,8 @@ def read_dimension(spark: SparkSession, path: str) -> DataFrame:
 def load_users(spark: SparkSession, users: DataFrame, target_path: str, rejects_path: str | None = None) -> DataFrame:
     """Append accepted users whose id the target lacks; return the rows added.
 
-    Creates the target when absent. Rejected rows are appended to `rejects_path` when
-    given. Running the load again on the same input adds nothing. The returned frame is
+    Creates the target when absent. Rejected rows that `rejects_path`, when given, lacks are
+    appended to it. Running the load again on the same input adds nothing. The returned frame is
     the set of new rows as computed before the write (lazy; do not re-read it after).
     """
     accepted, rejected = split_users(users)
@@ -60,5 +60,7 @@ def load_users(spark: SparkSession, users: DataFrame, target_path: str, rejects_
     new_rows = accepted.join(existing, "id", "left_anti").select(*S.USER_SCHEMA.fieldNames())
     new_rows.write.mode("append").parquet(target_path)
     if rejects_path:
+        if files.path_exists(spark, rejects_path):
+            rejected = rejected.exceptAll(spark.read.schema(rejected.schema).parquet(rejects_path))
         rejected.write.mode("append").parquet(rejects_path)
     return new_rows

@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.sinks.metric_tables import BATCH_COL, batch_key
+
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str], batch_size: int = 10_000) -> None:
     """Append a DataFrame's rows to a table, creating it when absent."""
@@ -21,10 +23,10 @@ def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str],
     df.write.jdbc(url, table, mode="append", properties=props)
 
 
-def jdbc_delete_hour(spark: SparkSession, url: str, table: str, properties: dict[str, str], hour: datetime, column: str = "timestamp") -> int:
-    """Delete the rows of one hour (`column` equal to the hour start); returns the count.
+def jdbc_delete_batch(spark: SparkSession, url: str, table: str, properties: dict[str, str], batch: str) -> int:
+    """Delete the rows that the run of one hour published; returns the count.
 
-    The table name and column are identifiers chosen by the caller, never data.
+    The table name is an identifier chosen by the caller, never data.
     """
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
@@ -32,17 +34,21 @@ def jdbc_delete_hour(spark: SparkSession, url: str, table: str, properties: dict
         jprops.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
-        stmt = conn.prepareStatement(f'DELETE FROM {table} WHERE "{column}" = ?')
-        stmt.setTimestamp(1, jvm.java.sql.Timestamp(int(hour.timestamp() * 1000)))
+        stmt = conn.prepareStatement(f'DELETE FROM {table} WHERE "{BATCH_COL}" = ?')
+        stmt.setString(1, batch)
         return stmt.executeUpdate()
     finally:
         conn.close()
 
 
 def jdbc_replace_hour(df: DataFrame, url: str, table: str, properties: dict[str, str], hour: datetime) -> None:
-    """Delete an hour's earlier rows, then append the freshly computed ones."""
-    jdbc_delete_hour(df.sparkSession, url, table, properties, hour)
-    jdbc_append(df, url, table, properties)
+    """Replace what earlier runs of `hour` published with the freshly computed rows.
+
+    An hour's run also publishes rows of other clock hours (misfiled events), so the table
+    needs the text column `batch_hour`, which names the run that wrote each row.
+    """
+    jdbc_delete_batch(df.sparkSession, url, table, properties, batch_key(hour))
+    jdbc_append(df.withColumn(BATCH_COL, F.lit(batch_key(hour))), url, table, properties)
 
 
 def append_new_windows(batch: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:

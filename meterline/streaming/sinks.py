@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,8 +16,12 @@ from meterline.sinks import files
 # The published table is partitioned by the UTC hour of each window, so a micro-batch's
 # duplicate check reads only the hours its windows fall in.
 METRIC_HOUR_COL = "window_hour"
-_FILES_PER_HOUR = 4
-_PUBLISHED_SCHEMA = T.StructType(S.METRIC_SCHEMA.fields + [T.StructField(METRIC_HOUR_COL, T.StringType())])
+METRIC_KEY = ("timestamp", "id", "type")
+OVERAGE_KEY = ("timestamp", "email")
+
+
+def _with_hour(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(METRIC_HOUR_COL, T.StringType())])
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -91,15 +97,16 @@ def start_parquet(
     return start(_trigger(writer.outputMode("append"), available_now, processing_time), df.sparkSession, state_partitions)
 
 
-def publish_new_windows(batch: DataFrame, target_path: str) -> None:
-    """Append the metric rows of one micro-batch that the target does not hold yet.
+def publish_new_windows(batch: DataFrame, target_path: str, key: tuple[str, ...] = METRIC_KEY) -> None:
+    """Append the rows of one micro-batch's closed windows that the target does not hold yet.
 
-    Closed windows never change, so a row whose (timestamp, id, type) is already in the
+    Closed windows never change, so a row whose `key` is already in the
     target comes from a replayed batch or a restart and is skipped. The comparison is
     null-safe (a null id matches a null id) and reads only the target partitions (UTC
     hours) the batch touches; the list of those hours is small, bounded by the batch's
     event-time span.
     """
+    schema = _with_hour(batch.schema)
     batch = batch.withColumn(METRIC_HOUR_COL, batch_key_col(F.col("timestamp"))).persist()
     try:
         hours = [r[METRIC_HOUR_COL] for r in batch.select(METRIC_HOUR_COL).distinct().collect()]
@@ -108,17 +115,19 @@ def publish_new_windows(batch: DataFrame, target_path: str) -> None:
         new_rows = batch
         if files.path_exists(batch.sparkSession, target_path):
             existing = (
-                batch.sparkSession.read.schema(_PUBLISHED_SCHEMA)
+                batch.sparkSession.read.schema(schema)
                 .option("basePath", target_path)
                 .parquet(target_path)
                 .where(F.col(METRIC_HOUR_COL).isin(hours))
-                .select("timestamp", "id", "type")
+                .select(*key)
             )
-            cond = [batch[c].eqNullSafe(existing[c]) for c in ("timestamp", "id", "type")]
+            cond = [batch[c].eqNullSafe(existing[c]) for c in key]
             new_rows = batch.join(existing, cond, "left_anti")
         # Streaming micro-batches run without adaptive execution, so the rows are spread
-        # by hand: each hour's windows go to a few tasks, a few files per hour.
-        spread = new_rows.repartition(METRIC_HOUR_COL, F.pmod(F.xxhash64("id", "type"), F.lit(_FILES_PER_HOUR)))
+        # by hand: the hours share the tasks, so few hours still use all of them.
+        tasks = int(batch.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
+        per_hour = max(1, tasks // len(hours))
+        spread = new_rows.repartition(tasks, METRIC_HOUR_COL, F.pmod(F.xxhash64(*key), F.lit(per_hour)))
         spread.write.mode("append").partitionBy(METRIC_HOUR_COL).parquet(target_path)
     finally:
         batch.unpersist()
@@ -139,18 +148,39 @@ def start_metric_publisher(
     to, for example `lambda b: sinks.jdbc.append_new_windows(b, url, table, props)`.
     """
     write = publish or (lambda df: publish_new_windows(df, target_path))
-    writer = (
-        totals.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _batch_id: write(df))
-    )
-    return start(_trigger(writer, available_now, processing_time), totals.sparkSession, state_partitions)
+    return start_batches(totals, lambda df, _: write(df), checkpoint, available_now, processing_time, state_partitions)
+
+
+def start_batches(
+    stream: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Hand every micro-batch and its number to `write`, which may see a batch again."""
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+    return start(_trigger(writer, available_now, processing_time), stream.sparkSession, state_partitions)
+
+
+def write_batch(batch: DataFrame, number: int, path: str) -> None:
+    """Write one micro-batch into a folder of its own; a replay replaces it."""
+    batch.write.mode("overwrite").parquet(f"{path}/{BATCH_FOLDER}={number}")
 
 
-def read_metric_table(spark, target_path: str) -> DataFrame:
-    """Read a published metric table back (its hour partition column dropped)."""
+BATCH_FOLDER = "micro_batch"
+
+
+def read_batches(spark, path: str, schema: T.StructType) -> DataFrame:
+    """What `write_batch` wrote, all batches together."""
+    if not files.path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/*")
+
+
+def read_metric_table(spark, target_path: str, schema: T.StructType = S.METRIC_SCHEMA) -> DataFrame:
+    """Read a published table back (its hour partition column dropped)."""
     if not files.path_exists(spark, target_path):
-        return spark.createDataFrame([], S.METRIC_SCHEMA)
-    return spark.read.schema(_PUBLISHED_SCHEMA).option("basePath", target_path).parquet(target_path).select(
-        *S.METRIC_SCHEMA.fieldNames()
-    )
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(_with_hour(schema)).option("basePath", target_path).parquet(target_path).select(*schema.fieldNames())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline import schemas as S
 from meterline.operators import metrics as M
+from meterline.operators.events import enrich_archive
 from meterline.plans import backfill as B
 from meterline.plans import republish as RP
 from meterline.plans.hourly import HourlyTargets, run_hour
@@ -84,7 +85,7 @@ def test_dimension_load_accepts_unique_ids_once_and_reports_rejects(spark, scrat
     got = sorted((r.id, r.quota) for r in DIM.read_dimension(spark, target).collect())
     assert got == [("U3", 3), ("u3", None)]
     rej = Counter((r.id, r.reason) for r in spark.read.parquet(rejects).collect())
-    assert rej == Counter({("u1", "repeated_id"): 4, ("u2", "repeated_id"): 4, (None, "null_id"): 2})
+    assert rej == Counter({("u1", "repeated_id"): 2, ("u2", "repeated_id"): 2, (None, "null_id"): 1})
 
 
 def test_metric_batch_key_is_utc(spark):
@@ -119,3 +120,23 @@ def test_hour_without_rows_clears_its_earlier_rows(spark, sf001, scratch_dir):
     assert MT.read_metrics(spark, path).count() == 1
     RP.replace_hourly_metrics(archive, users, empty_hour, path)
     assert MT.read_metrics(spark, path).count() == 0
+
+
+def test_backfill_judges_an_email_over_all_rows_of_its_hour(spark, sf01, scratch_dir):
+    archive, users = _tables(spark, sf01)
+    t = _targets(scratch_dir)
+    B.run_backfill(spark, archive, users, t, f"{scratch_dir}/progress")
+    expected = M.quota_violations(enrich_archive(archive, users))
+    assert _rows(MT.read_overages(spark, t.overages)) == _rows(expected)
+    # Run again with quotas that nobody exceeds: no earlier violation may stay.
+    generous = users.withColumn("quota", F.lit(1 << 60))
+    B.run_backfill(spark, archive, generous, t, f"{scratch_dir}/second")
+    assert MT.read_overages(spark, t.overages).count() == 0
+
+
+def test_hourly_job_publishes_through_a_hook(spark, sf001, scratch_dir):
+    archive, users = _tables(spark, sf001)
+    t, seen = _targets(scratch_dir), {}
+    run_hour(spark, archive, users, H, t)
+    run_hour(spark, archive, users, H, t, publish=lambda table, rows, hour: seen.update({table: (_rows(rows), hour.hour)}))
+    assert seen == {"metrics": (_rows(MT.read_metrics(spark, t.metrics)), 20), "overages": (_rows(MT.read_overages(spark, t.overages)), 20)}
