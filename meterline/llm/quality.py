@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.packed import BYTE_VALUES, NOT_SPACE, SpanHashes, slices, word_spans
+from meterline.runtime import materialize
 
 _GRAMS = (3, 5)
 _BITS = 17
@@ -58,12 +59,12 @@ class Model:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, counts = [], []
+        ids, shares = [], []
         for _, data, offsets in slices(batch["text"], 1):
             rows, times = np.unique(np.concatenate([r[s[0] : max(s[0], e[0])] for r, s, e in _features(data, offsets)]), return_counts=True)
             ids.append(rows.astype("<i4").tobytes())
-            counts.append(times.astype("<i4").tobytes())
-        yield pa.RecordBatch.from_arrays([batch["label"], pa.array(ids, pa.binary()), pa.array(counts, pa.binary())], ["label", "ids", "counts"])
+            shares.append((times / max(1, times.sum())).astype("<f4").tobytes())
+        yield pa.RecordBatch.from_arrays([batch["label"], pa.array(ids, pa.binary()), pa.array(shares, pa.binary())], ["label", "ids", "shares"])
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, sampled_docs: int = 6_000, size: int = 8, epochs: int = 6, rate: float = 1.0) -> Model:
@@ -75,21 +76,19 @@ def train_quality(docs: DataFrame, labels: DataFrame, sampled_docs: int = 6_000,
     some = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("label"))
     some = some.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sampled_docs)
     rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("doc_id", "label", "text")
-    sample = rows.select("label", "text").mapInArrow(_counted, "label int, ids binary, counts binary").collect()
+    counted = materialize(rows.select("label", "text").mapInArrow(_counted, "label int, ids binary, shares binary"))
+    # A partition at a time, so that the driver holds the sample once.
+    sample = [(bytes(r["ids"]), bytes(r["shares"]), r["label"]) for r in counted.toLocalIterator()]
     if not sample:
         return Model(np.zeros(1 << _BITS, np.float32), 0.0)
-    sample.sort(key=lambda r: (r["ids"], r["counts"], r["label"]))
-    parsed = []
-    for r in sample:
-        counts = np.frombuffer(r["counts"], "<i4").astype(np.float32)
-        parsed.append((np.frombuffer(r["ids"], "<i4"), counts / max(1, counts.sum()), r["label"]))
+    sample.sort()
     random = np.random.default_rng(1)
     vectors = random.uniform(-1 / size, 1 / size, (1 << _BITS, size)).astype(np.float32)
     layer, bias = np.zeros((2, size), np.float32), np.zeros(2, np.float32)
-    steps, done = epochs * len(parsed), 0
+    steps, done = epochs * len(sample), 0
     for _ in range(epochs):
-        for k in random.permutation(len(parsed)):
-            ids, share, label = parsed[k]
+        for k in random.permutation(len(sample)):
+            ids, share, label = np.frombuffer(sample[k][0], "<i4"), np.frombuffer(sample[k][1], "<f4"), sample[k][2]
             now = rate * (1 - done / steps)
             done += 1
             mean = share @ vectors[ids]
