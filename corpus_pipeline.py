@@ -16,13 +16,18 @@ from meterline.llm.near_copies import near_copies
 from meterline.llm.phrase_index import build_index, find_passages
 from meterline.llm.quality import score_quality, train_quality
 from meterline.llm.queries import default_vocabulary
-from meterline.runtime import new_work_dir
+from meterline.operators.joins import broadcast_if_small
+from meterline.runtime import materialize, new_work_dir
 
 
-def _only(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The documents whose id is (or with `left_anti`: is not) among `ids`."""
-    ids = ids.toDF("own_id")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["own_id"]), how)
+# Lists of ids up to this size are sent to all tasks; longer ones are joined by a shuffle.
+_SENT_IDS_BYTES = 64 << 20
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id isn't among `ids`, which are few beside all texts."""
+    ids = broadcast_if_small(materialize(ids.toDF("own_id")), _SENT_IDS_BYTES)
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["own_id"]), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,18 +38,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts the one with the largest id; of wholly repeated rows one."""
-    return _only(docs, exact_groups(docs).select("keep_id")).dropDuplicates(["doc_id", "text"])
+    kept = exact_groups(docs).select("keep_id")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["keep_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: 80 % common five-word shingles."""
-    return _only(docs, near_copies(docs).where("NOT kept").select("doc_id"), "left_anti")
+    return _without(docs, near_copies(docs).where("NOT kept").select("doc_id"))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     found = find_passages(build_index(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _only(docs, found.where(F.size("hits") > 0).select("doc_id"), "left_anti")
+    return _without(docs, found.where(F.size("hits") > 0).select("doc_id"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

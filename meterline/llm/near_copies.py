@@ -65,7 +65,7 @@ def _chunk_keys(sets: list[np.ndarray], chunks: int) -> np.ndarray:
 
 def _features(length: int, chunks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=5).compress
         for batch in batches:
             for row, data, offsets in slices(batch["text"], 4 << 20):
                 data = LOWER[data]

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.packed import BYTE_VALUES, NOT_SPACE, SpanHashes, slices, word_spans
-from meterline.runtime import materialize
 
 _GRAMS = (3, 5)
 _BITS = 17
@@ -67,21 +66,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["label"], pa.array(ids, pa.binary()), pa.array(shares, pa.binary())], ["label", "ids", "shares"])
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, sampled_docs: int = 6_000, size: int = 8, epochs: int = 6, rate: float = 1.0) -> Model:
-    """Learn `quality` (0 or 1) of `labels` from the texts of `docs` with the same doc_id.
-
-    At most `sampled_docs` labels are used, chosen by hash of the id: the only training data.
-    Without any, every document scores 0.5.
-    """
-    some = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("label"))
-    some = some.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sampled_docs)
-    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("doc_id", "label", "text")
-    counted = materialize(rows.select("label", "text").mapInArrow(_counted, "label int, ids binary, shares binary"))
-    # A partition at a time, so that the driver holds the sample once.
-    sample = [(bytes(r["ids"]), bytes(r["shares"]), r["label"]) for r in counted.toLocalIterator()]
-    if not sample:
-        return Model(np.zeros(1 << _BITS, np.float32), 0.0)
-    sample.sort()
+def _train(sample: list[tuple[bytes, bytes, int]], size: int, epochs: int, rate: float) -> Model:
+    """Fit vectors and layer to (table rows, their shares of the text, label) of each text."""
     random = np.random.default_rng(1)
     vectors = random.uniform(-1 / size, 1 / size, (1 << _BITS, size)).astype(np.float32)
     layer, bias = np.zeros((2, size), np.float32), np.zeros(2, np.float32)
@@ -104,6 +90,29 @@ def train_quality(docs: DataFrame, labels: DataFrame, sampled_docs: int = 6_000,
     return Model(vectors @ (layer[1] - layer[0]), float(bias[1] - bias[0]))
 
 
+def train_quality(docs: DataFrame, labels: DataFrame, sampled_docs: int = 6_000, size: int = 8, epochs: int = 6, rate: float = 1.0) -> Model:
+    """Learn `quality` (0 or 1) of `labels` from the texts of `docs` with the same doc_id.
+
+    At most `sampled_docs` labels are used, chosen by hash of the id: the only training data,
+    and few enough for one task to learn from. Without any, every document scores 0.5.
+    """
+    some = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("quality").cast("int").alias("label"))
+    some = some.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sampled_docs)
+    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("label", "text")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = sorted(row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("ids", "shares", "label"))))
+        if sample:
+            model = _train(sample, size, epochs, rate)
+            yield pa.RecordBatch.from_arrays([pa.array([model.rows.astype("<f4").tobytes()], pa.binary()), pa.array([model.bias])], ["rows", "bias"])
+
+    counted = rows.mapInArrow(_counted, "label int, ids binary, shares binary").repartition(1)
+    learnt = counted.mapInArrow(learn, "rows binary, bias double").first()
+    if learnt is None:
+        return Model(np.zeros(1 << _BITS, np.float32), 0.0)
+    return Model(np.frombuffer(learnt["rows"], "<f4"), learnt["bias"])
+
+
 def score_quality(docs: DataFrame, model: Model) -> DataFrame:
     """`docs` with a column `quality_score`: the probability, 0 to 1, that a text is of label 1.
 
