@@ -228,13 +228,17 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _load(shared.value)
-        for batch in _batches(batches):
-            ids = pairs.encode(as_one(batch["text"]).to_pylist())
-            decoded = [pairs.decode(i).decode("utf-8", "replace") for i in ids]
-            counts = [len(i) // 4 for i in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
-                ["doc_id", "n_tokens", "ids", "decoded"],
-            )
+        try:
+            for batch in _batches(batches):
+                ids = pairs.encode(as_one(batch["text"]).to_pylist())
+                decoded = [pairs.decode(i).decode("utf-8", "replace") for i in ids]
+                counts = [len(i) // 4 for i in ids]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],
+                    ["doc_id", "n_tokens", "ids", "decoded"],
+                )
+        finally:
+            # The worker process lives on and may serve other work next.
+            pairs.segments.clear()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded string")
