@@ -58,7 +58,6 @@ class Windows:
 class Phrases:
     """Runs of windows with one anchor in a slice: starts[i] ... starts[i] + counts[i] - 1."""
 
-    hashes: SpanHashes
     starts: np.ndarray
     counts: np.ndarray
     anchors: np.ndarray
@@ -77,10 +76,10 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 def phrases(tokens: np.ndarray, offsets: np.ndarray, w: Windows) -> Phrases:
     none = np.zeros(0, np.int64)
-    hashes = SpanHashes(tokens)
     long = np.diff(offsets) >= w.length
     if not long.any():
-        return Phrases(hashes, none, none, none.astype(np.uint64), none.astype(np.uint64))
+        return Phrases(none, none, none.astype(np.uint64), none.astype(np.uint64))
+    hashes = SpanHashes(tokens)
     grams = mix(hashes.every(w.gram))
     # The upper half orders grams, the lower half says where they stand: ties go to the first.
     ranked = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
@@ -97,7 +96,7 @@ def phrases(tokens: np.ndarray, offsets: np.ndarray, w: Windows) -> Phrases:
     # The first and last window overlap, so the two hashes cover the whole phrase.
     whole = mix(hashes.spans(starts, starts + w.length)) + np.uint64(3) * mix(hashes.spans(last, last + w.length))
     whole = mix(whole + (counts * 1024 + anchor - starts).astype(np.uint64))
-    return Phrases(hashes, starts, counts, grams[anchor], whole)
+    return Phrases(starts, counts, grams[anchor], whole)
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -136,14 +135,19 @@ class _Block:
             self.codes[self.firsts] = _answers(answers, 1)
 
     def single_windows(self) -> tuple[list[np.ndarray], np.ndarray]:
-        """Starts, by slice, and hashes of the windows of phrases found in differing surroundings."""
+        """Starts, by slice, and hashes of the windows of phrases found in differing surroundings.
+
+        Tokens are read again, slice by slice: kept for a whole block they would take many
+        times the room of its texts.
+        """
         at, starts, found = 0, [], [np.zeros(0, np.uint64)]
-        for *_, p in self.parts:
+        for (*_, p), (_, tokens, *_) in zip(self.parts, self.w.tokens(self.table["text"])):
             open_ = self.codes[at : at + len(p.starts)] == MIXED
             at += len(p.starts)
             begin = ragged(p.starts[open_], p.counts[open_])
             starts.append(begin)
-            found.append(mix(p.hashes.spans(begin, begin + self.w.length)))
+            if len(begin):
+                found.append(mix(SpanHashes(tokens).spans(begin, begin + self.w.length)))
         return starts, np.concatenate(found)
 
     def covered(self, answers: pa.Table) -> Iterator[tuple[int, np.ndarray, object, np.ndarray]]:
