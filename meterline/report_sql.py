@@ -378,3 +378,55 @@ SELECT h."timestamp", h.antenna_id, h.bytes, CAST(lv.typical_bytes AS BIGINT) AS
 FROM h JOIN lv ON h.antenna_id IS NOT DISTINCT FROM lv.antenna_id AND h.hod = lv.hod
 WHERE h.bytes > 3.0 * lv.typical_bytes
 """
+
+DAILY_USAGE_AND_QUOTA_PER_EMAIL = _JOINED + """
+SELECT email, CAST(DATE '1970-01-01' + CAST(floor(epoch("timestamp") / 86400) AS INTEGER) AS DATE) AS day,
+       CAST(sum(bytes) AS BIGINT) AS usage, CAST(24 * max(quota) AS BIGINT) AS daily_quota
+FROM joined GROUP BY 1, 2
+"""
+
+CONSECUTIVE_HOURS_OVER_QUOTA = _JOINED + """
+, v AS (
+  SELECT email, hour_start, sum(bytes) AS usage, max(quota) AS quota,
+         CAST(floor(epoch(hour_start) / 3600) AS BIGINT) AS h
+  FROM joined GROUP BY email, hour_start HAVING sum(bytes) > max(quota)
+), begun AS (
+  SELECT *, CASE WHEN lag(h) OVER w = h - 1 THEN 0 ELSE 1 END AS begins FROM v WINDOW w AS (PARTITION BY email ORDER BY h)
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY email ORDER BY h) AS episode FROM begun
+)
+SELECT email, min(hour_start) AS first_hour, max(hour_start) AS last_hour, count(*) AS hours,
+       CAST(sum(usage) AS BIGINT) AS usage, CAST(sum(usage - quota) AS BIGINT) AS excess
+FROM numbered GROUP BY email, episode
+"""
+
+LONGEST_SILENCE_PER_ANTENNA = """
+WITH gaps AS (
+  SELECT antenna_id, "timestamp" AS t,
+         epoch_us(lead("timestamp") OVER (PARTITION BY antenna_id ORDER BY "timestamp")) - epoch_us("timestamp") AS gap
+  FROM usage_archive WHERE "timestamp" IS NOT NULL AND antenna_id IS NOT NULL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY antenna_id ORDER BY gap DESC NULLS LAST, t) AS r,
+         count(*) OVER (PARTITION BY antenna_id) AS events, max(t) OVER (PARTITION BY antenna_id) AS last_seen
+  FROM gaps
+)
+SELECT antenna_id, events, last_seen, CASE WHEN gap IS NOT NULL THEN t END AS silent_from,
+       CAST(gap // 1000000 AS BIGINT) AS silent_seconds
+FROM ranked WHERE r = 1
+"""
+
+FAULTS_OF_PUBLISHED_METRICS = f"""
+WITH fresh AS ({HOURLY_BYTES_ALL_FAMILIES}), matched AS (
+  SELECT coalesce(f."timestamp", p."timestamp") AS "timestamp", coalesce(f.type, p.type) AS type, coalesce(f.id, p.id) AS id,
+         p."timestamp" IS NOT NULL AS published, f."timestamp" IS NOT NULL AS has_fresh, f.value AS fresh_value,
+         p.value IS NOT DISTINCT FROM f.value AS same
+  FROM fresh f FULL JOIN published_hourly p
+    ON f."timestamp" = p."timestamp" AND f.type = p.type AND f.id IS NOT DISTINCT FROM p.id
+), judged AS (
+  SELECT "timestamp", type, id, count(*) FILTER (published) AS copies, max(fresh_value) AS fresh_value,
+         CASE WHEN NOT bool_or(has_fresh) THEN 'orphan' WHEN NOT bool_or(published) THEN 'missing'
+              WHEN NOT bool_and(same) THEN 'stale' WHEN count(*) > 1 THEN 'repeated' END AS status
+  FROM matched GROUP BY 1, 2, 3
+)
+SELECT "timestamp", type, id, status, copies, fresh_value FROM judged WHERE status IS NOT NULL
+"""

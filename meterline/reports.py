@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline import schemas as S
 from meterline.functions.calendar import utc_parts
 from meterline.functions.decode import decode_messages
+from meterline.operators import audits as A
 from meterline.operators import events as E
 from meterline.operators import metrics as M
 from meterline.operators import quality as Q
@@ -174,6 +175,29 @@ def late_message_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.late_messages(_messages(spark, tables_dir))
 
 
+# --- usage over time --------------------------------------------------------------------
+
+def user_daily_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes per email and UTC day beside 24 times the hourly quota."""
+    return A.user_daily_usage(_joined(spark, tables_dir))
+
+
+def overage_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive hours in which an email was over its quota."""
+    return A.overage_episodes(_joined(spark, tables_dir))
+
+
+def antenna_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each antenna's longest time without traffic and its last event, all traffic counted."""
+    return A.antenna_silence(_archive(spark, tables_dir))
+
+
+def published_metrics_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published hourly metrics that are missing, outdated, repeated or without traffic."""
+    published = T.metric_table(spark, T.table_path(tables_dir, "published_hourly"))
+    return A.published_metrics_audit(published, _joined(spark, tables_dir))
+
+
 # --- message decoding -------------------------------------------------------------------
 
 def decode_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
