@@ -189,6 +189,24 @@ WHERE NOT is_object OR "timestamp" IS NULL OR "timestamp" > arrival_ts
    OR bytes IS NULL OR app IS NULL OR id IS NULL OR antenna_id IS NULL
 """
 
+# Integers that mean a time after arrival in seconds, and one in the week before it in milliseconds.
+MESSAGES_DATED_IN_MILLISECONDS = _DECODED + """
+, sent AS (
+  SELECT *, CASE WHEN json_type(payload, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+                 THEN TRY_CAST(json_extract(payload, '$.timestamp') AS BIGINT) END AS number
+  FROM typed WHERE is_object AND bytes IS NOT NULL AND app IS NOT NULL AND id IS NOT NULL AND antenna_id IS NOT NULL
+), dated AS (
+  SELECT msg_offset, bytes, epoch_ms(number) AS utc, app, id, antenna_id
+  FROM sent
+  WHERE number > epoch_us(arrival_ts) / 1000000
+    AND CAST(epoch_us(arrival_ts) AS HUGEINT) - CAST(number AS HUGEINT) * 1000 BETWEEN 0 AND 604800000000
+)
+SELECT msg_offset, bytes, utc AT TIME ZONE 'UTC' AS "timestamp", app, id, antenna_id,
+       CAST(year(utc) AS INTEGER) AS "year", CAST(month(utc) AS INTEGER) AS "month",
+       CAST(day(utc) AS INTEGER) AS "day", CAST(hour(utc) AS INTEGER) AS "hour"
+FROM dated
+"""
+
 # Text to INT: trimmed optional sign and digits within INT range, else null.
 _TYPED_SERIES = r"""
 WITH typed AS (
