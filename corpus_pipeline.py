@@ -7,7 +7,7 @@ than the stage it worked on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.byte_pairs import encode_and_decode
@@ -20,14 +20,19 @@ from meterline.operators.joins import broadcast_if_small
 from meterline.runtime import materialize, new_work_dir
 
 
-# Lists of ids up to this size are sent to all tasks; longer ones are joined by a shuffle.
+# Lists of row keys up to this size are sent to all tasks; longer ones are joined by a shuffle.
 _SENT_IDS_BYTES = 64 << 20
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id isn't among `ids`, which are few beside all texts."""
-    ids = broadcast_if_small(materialize(ids.toDF("own_id")), _SENT_IDS_BYTES)
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["own_id"]), "left_anti")
+def _row_key() -> Column:
+    """Names a row by its id and text, as an id can be missing or stand for several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose row key isn't among `keys`, which are few beside all texts."""
+    keys = broadcast_if_small(materialize(keys.toDF("own_key")), _SENT_IDS_BYTES)
+    return docs.join(keys, _row_key() == keys["own_key"], "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,13 +48,17 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: 80 % common five-word shingles."""
-    return _without(docs, near_copies(docs).where("NOT kept").select("doc_id"))
+    """Of near copies (80 % common five-word shingles) the one with the smallest id; one without an id comes last."""
+    groups = near_copies(docs.select(_row_key().alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    members = materialize(groups.join(docs.select("doc_id", _row_key().alias("row_key")), "row_key"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = members.groupBy("component_id").agg(F.min(order)["row_key"].alias("row_key"))
+    return _without(docs, members.join(kept, "row_key", "left_anti").select("row_key"))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
-    found = find_passages(build_index(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = find_passages(build_index(docs.select(_row_key().alias("doc_id"), "text")), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return _without(docs, found.where(F.size("hits") > 0).select("doc_id"))
 
 

@@ -60,3 +60,16 @@ def test_stages_keep_clean_documents(spark, made_up_corpus):
     left = {r.doc_id for r in pipeline.run(spark, made_up_corpus).collect()}
     assert set(range(20)) - {3} <= left and not left & set(range(100, 120))
     assert len(left & {3, 200}) <= 1 and not left & {201, 202}
+
+
+def test_stages_judge_rows_without_an_id_or_with_a_shared_one(spark, made_up_corpus):
+    # Made-up texts.
+    plain = [" ".join(f"v{i}x{k} of the" for k in range(40)) for i in range(5)]
+    passage = " one two three four five six seven eight nine ten"
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda stage, rows: sorted(((r.doc_id, r.text) for r in stage(spark, frame(rows), made_up_corpus).collect()), key=repr)
+    clean = [(None, plain[0]), (7, plain[1]), (8, plain[2])]
+    assert left(pipeline.without_benchmark_passages, [*clean, (None, plain[3] + passage), (7, plain[4] + passage)]) == sorted(clean, key=repr)
+    alone = [(None, plain[0]), (3, plain[1]), (2, plain[2]), (5, plain[3])]
+    copies = [(3, plain[2] + " end"), (None, plain[3] + " end")]
+    assert left(pipeline.without_near_copies, [*alone, *copies]) == sorted(alone, key=repr)
