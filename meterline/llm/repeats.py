@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.packed import SpanHashes, distinct, mix, ragged
+from meterline.runtime import materialize
 
 BLOCK_BYTES = 16 << 20
 
@@ -234,19 +235,76 @@ def _judge_windows(key: tuple, table: pa.Table) -> pa.Table:
     return _reply(2, key[0].as_py(), codes)
 
 
+def _ranges(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut ordered rows into ranges of up to `most` bytes, or one row, that lie in one `part`.
+
+    Returns the part, first key and bytes of each range.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts, held, last = [], [], None
+            for i, (part, size) in enumerate(zip(batch["part"].to_pylist(), batch["size"].to_pylist())):
+                if part != last or held[-1] + size > most:
+                    last = part
+                    firsts.append(i)
+                    held.append(0)
+                held[-1] += size
+            at = pa.array(firsts, pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["part"].take(at), batch["key"].take(at), pa.array(held, pa.int64())], ["part", "key", "size"])
+
+    return run
+
+
+def _block_starts(ordered: list[tuple], block_bytes: int) -> list:
+    """Join neighbouring ranges (first key, bytes) while they fit a block: the first key of each block."""
+    starts, held = [], 0
+    for key, size in ordered:
+        if not starts or held + size > block_bytes:
+            starts.append(key)
+            held = 0
+        held += size
+    return starts
+
+
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
-    """`doc_id` and `text` with the number of a `block`: about equal shares of the ids, in order."""
-    docs = docs.select("doc_id", "text")
-    total = docs.agg(F.sum(F.octet_length("text") + F.lit(64))).first()[0] or 0
-    count = max(1, -(-total // block_bytes))
-    shares = [i / count for i in range(1, count)]
-    cuts = (docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 20 * count))).first()[0] or []) if shares else []
-    edges = [float("-inf"), *sorted({float(x) for x in cuts}), float("inf")]
-    if len(edges) < 3:
-        return docs.withColumn("block", F.lit(0)), 1
-    position = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
-    placed = Bucketizer(splits=edges, inputCol="position", outputCol="at").transform(docs.withColumn("position", position))
-    return placed.select("doc_id", "text", F.col("at").cast("int").alias("block")), count
+    """`doc_id` and `text` with the number of a `block`, and how many blocks there are.
+
+    Blocks follow the order of ids and hold up to `block_bytes` each. Where one id, or none,
+    stands for more than that, its rows are split further in the order of their texts. Only
+    a single text, or rows equal in id and text, can exceed a block.
+    """
+    docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf"))).alias("position"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 64
+    sizes = materialize(docs.groupBy(F.col("position").alias("key")).agg(F.sum(size).alias("size")))
+    if (sizes.agg(F.sum("size")).first()[0] or 0) <= block_bytes:
+        return docs.select("doc_id", "text", F.lit(0).alias("block")), 1
+    ids = sizes.select(F.lit(0.0).alias("part"), "key", "size").repartitionByRange("key").sortWithinPartitions("key")
+    ranges = ids.mapInArrow(_ranges(block_bytes // 8), "part double, key double, size long")
+    ordered = sorted((r["key"], r["size"]) for r in ranges.collect())
+    starts = _block_starts(ordered, block_bytes)
+    placed = Bucketizer(splits=[float("-inf"), *starts[1:], float("inf")], inputCol="position", outputCol="at").transform(docs)
+    large = [key for key, held in ordered if held > block_bytes]
+    if not large:
+        return placed.select("doc_id", "text", F.col("at").cast("int").alias("block")), len(starts)
+
+    # Ids beyond 2**53 can share a position, so rows are split by id and text.
+    row = F.struct("doc_id", "text")
+    rows = docs.where(F.col("position").isin(large)).select(F.col("position").alias("part"), row.alias("key"), size.alias("size"))
+    rows = rows.repartitionByRange("part", "key").sortWithinPartitions("part", "key")
+    found: dict[float, list] = {}
+    for r in rows.mapInArrow(_ranges(block_bytes // 2), "part double, key struct<doc_id: long, text: string>, size long").collect():
+        found.setdefault(r["part"], []).append((r["key"], r["size"]))
+    in_order = lambda r: [(x is not None, x) for x in r[0]]
+    cuts = {position: _block_starts(sorted(own, key=in_order), block_bytes)[1:] for position, own in found.items()}
+    # The block of a large id is followed by the further blocks of that id.
+    numbered, count = [], 0
+    for at, start in enumerate(starts):
+        numbered.append((float(at), count, cuts.get(start, [])))
+        count += 1 + len(numbered[-1][2])
+    blocks = docs.sparkSession.createDataFrame(numbered, "at double, first int, cuts array<struct<doc_id: long, text: string>>")
+    further = F.size(F.filter("cuts", lambda cut: cut <= row))
+    return placed.join(F.broadcast(blocks), "at").select("doc_id", "text", (F.col("first") + further).alias("block")), count
 
 
 def without_repeats(

@@ -7,7 +7,7 @@ import pytest
 
 from meterline.llm.byte_repeats import remove_repeated_bytes
 from meterline.llm.packed import BYTE_VALUES
-from meterline.llm.repeats import Levels
+from meterline.llm.repeats import Levels, in_blocks
 from meterline.llm.word_repeats import remove_repeated_words
 
 
@@ -84,6 +84,17 @@ def test_repeated_rows_and_empty_table(spark):
     assert remove_repeated_bytes(none).collect() == remove_repeated_words(none).collect() == []
 
 
+def test_blocks_are_bounded_by_bytes_and_in_order(spark):
+    # Made-up texts: long ones side by side, many without an id, many that share one.
+    docs = [(i, "s" * 10) for i in range(400)] + [(i, f"{i} " * 500) for i in range(400, 430)]
+    docs += [(None, f"{i:03} " * 100) for i in range(60)] + [(1 << 60, f"{i:03} " * 100) for i in range(60)] + [((1 << 60) + 1, None), (None, None)]
+    placed, count = in_blocks(spark.createDataFrame(docs, "doc_id long, text string").repartition(3), 6_000)
+    rows = sorted((r.block, r.doc_id is not None, r.doc_id or 0, r.text or "") for r in placed.collect())
+    held = [sum(len(r[3]) + 64 for r in rows if r[0] == b) for b in range(count)]
+    assert len(rows) == len(docs) and sum(held) == sum(len(r[3]) + 64 for r in rows) and max(held) <= 6_000
+    assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
+
+
 def test_levels_merge_geometrically():
     levels = Levels()
     for i in range(16):
