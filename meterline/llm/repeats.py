@@ -97,7 +97,8 @@ def phrases(tokens: np.ndarray, offsets: np.ndarray, w: Windows) -> Phrases:
     # The first and last window overlap, so the two hashes cover the whole phrase.
     whole = mix(hashes.spans(starts, starts + w.length)) + np.uint64(3) * mix(hashes.spans(last, last + w.length))
     whole = mix(whole + (counts * 1024 + anchor - starts).astype(np.uint64))
-    return Phrases(starts, counts, grams[anchor], whole)
+    # Anchors are the least hashes of their windows; mixed again they spread evenly over the owners.
+    return Phrases(starts, counts, mix(grams[anchor]), whole)
 
 
 def _in_order(table: pa.Table) -> pa.Table:

@@ -3,11 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from meterline.llm.byte_repeats import remove_repeated_bytes
+from meterline.llm.byte_repeats import _tokens, remove_repeated_bytes
 from meterline.llm.packed import BYTE_VALUES
-from meterline.llm.repeats import Levels, in_blocks
+from meterline.llm.repeats import Levels, Windows, in_blocks, phrases
 from meterline.llm.word_repeats import remove_repeated_words
 
 
@@ -95,6 +96,12 @@ def test_blocks_are_bounded_by_bytes_and_in_order(spark):
     assert [r[1:] for r in rows] == sorted(r[1:] for r in rows)
 
 
+def test_anchors_spread_over_the_owners():
+    tokens = np.random.default_rng(1).choice(BYTE_VALUES, 200_000)
+    anchors = phrases(tokens, np.array([0, len(tokens)]), Windows(_tokens, 100, 32)).anchors
+    assert np.bincount((anchors >> np.uint64(59)).astype(np.int64), minlength=32).max() < 2 * len(anchors) / 32
+
+
 def test_levels_merge_geometrically():
     levels = Levels()
     for i in range(16):
