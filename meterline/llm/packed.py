@@ -10,7 +10,9 @@ hash of any span takes three operations, whatever its length.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_LONG_WORD = 512
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -38,21 +41,26 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
-_powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+# Powers for usual slices are kept; those for one very long text are made anew each time.
+_KEPT_POWERS = SLICE_BYTES + (SLICE_BYTES >> 1)
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    pair = []
+    for factor in (_BASE, _INVERSE):
+        values = np.full(size, factor, np.uint64)
+        values[0] = 1
+        pair.append(np.cumprod(values, dtype=np.uint64))
+    return pair[0], pair[1]
+
+
+_usual_powers = lru_cache(maxsize=1)(_powers)
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first `n` powers of the hash base and of its inverse; kept for the next call."""
-    global _powers
-    if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + (SLICE_BYTES >> 1))
-        pair = []
-        for factor in (_BASE, _INVERSE):
-            values = np.full(size, factor, np.uint64)
-            values[0] = 1
-            pair.append(np.cumprod(values, dtype=np.uint64))
-        _powers = (pair[0], pair[1])
-    return _powers[0][:n], _powers[1][:n]
+    """The first `n` powers of the hash base and of its inverse."""
+    up, down = _usual_powers(_KEPT_POWERS) if n <= _KEPT_POWERS else _powers(n)
+    return up[:n], down[:n]
 
 
 class SpanHashes:
@@ -114,8 +122,32 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tu
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return mix(SpanHashes(BYTE_VALUES[data]).spans(starts, ends))
+    """A 64-bit hash of each word.
+
+    Polynomials modulo 2**64 give some long regular strings the same hash, so words over
+    _LONG_WORD bytes are hashed as a whole instead.
+    """
+    hashes = mix(SpanHashes(BYTE_VALUES[data]).spans(starts, ends))
+    for i in np.flatnonzero(ends - starts > _LONG_WORD).tolist():
+        digest = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
+
+
+def joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words of each text joined by one space: the bytes, and each text's size."""
+    sizes = ends - starts
+    take = np.zeros(len(data) + 1, np.int8)
+    take[starts] += 1
+    take[ends] -= 1
+    # Every word but a text's last is followed by a space; one byte of room is made for it.
+    bytes_ = data[np.cumsum(take[:-1], dtype=np.int8) > 0]
+    last = np.zeros(len(starts), bool)
+    full = np.diff(texts) > 0
+    last[texts[1:][full] - 1] = True
+    at = np.cumsum(sizes)[~last]
+    total = np.concatenate(([0], np.cumsum(sizes + ~last)))
+    return np.insert(bytes_, at, 0x20), np.diff(total[texts])
 
 
 def ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:

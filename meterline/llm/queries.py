@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from meterline.llm.byte_pairs import encode_and_decode
 from meterline.llm.byte_repeats import remove_repeated_bytes
 from meterline.llm.copies import exact_copies
+from meterline.llm.fill_in_middle import fill_in_middle, restored
 from meterline.llm.language import identify_language, learn_dictionaries
 from meterline.llm.likelihood import score_texts
 from meterline.llm.near_copies import near_copies
 from meterline.llm.phrase_index import build_index, find_passages
 from meterline.llm.quality import score_quality, train_quality
+from meterline.llm.token_counts import count_tokens
 from meterline.llm.word_repeats import remove_repeated_words
 
 # Documents held out from training, by a checksum of their id.
@@ -39,6 +41,12 @@ def default_vocabulary() -> str:
         return f.read()
 
 
+def default_piece_model() -> bytes:
+    """The piece model file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        return f.read()
+
+
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of each text, learnt from three quarters of the documents."""
     docs = _table(spark, sf_dir, "documents")
@@ -103,3 +111,23 @@ def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each text's token ids, and the text decoded from them."""
     out = encode_and_decode(_table(spark, sf_dir, "documents"), default_vocabulary())
     return out.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def fill_in_middle_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text with its middle moved to the end, and the text restored from that."""
+    out = fill_in_middle(_table(spark, sf_dir, "documents"))
+    return out.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, sf_dir: str, limit: int = 4096) -> DataFrame:
+    """The size of each text in bytes and tokens, and whether it has more than `limit` tokens."""
+    out = count_tokens(_table(spark, sf_dir, "documents"), default_piece_model())
+    return out.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from meterline.llm.packed import NOT_SPACE, slices, word_hashes, word_spans
+from meterline.llm.packed import NOT_SPACE, joined, slices, word_hashes, word_spans
 from meterline.llm.repeats import BLOCK_BYTES, TokenSlice, Windows, without_repeats
 
 _SCHEMA = "doc_id long, n_words long, n_removed long, kept string"
@@ -27,27 +27,11 @@ def _tokens(column: pa.ChunkedArray) -> Iterator[TokenSlice]:
         yield row, word_hashes(data, starts, ends), words, (data, starts, ends)
 
 
-def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words of each text joined by one space: the bytes, and each text's size."""
-    sizes = ends - starts
-    take = np.zeros(len(data) + 1, np.int8)
-    take[starts] += 1
-    take[ends] -= 1
-    # Every word but a text's last is followed by a space; one byte of room is made for it.
-    bytes_ = data[np.cumsum(take[:-1], dtype=np.int8) > 0]
-    last = np.zeros(len(starts), bool)
-    full = np.diff(texts) > 0
-    last[texts[1:][full] - 1] = True
-    at = np.cumsum(sizes)[~last]
-    total = np.concatenate(([0], np.cumsum(sizes + ~last)))
-    return np.insert(bytes_, at, 0x20), np.diff(total[texts])
-
-
 def _write(table: pa.Table, covered: Iterator) -> pa.Table:
     words, removed, kept, sizes = [], [], [], []
     for _, offsets, (data, starts, ends), gone in covered:
         left = np.concatenate(([0], np.cumsum(~gone)))[offsets]
-        bytes_, size = _joined(data, starts[~gone], ends[~gone], left)
+        bytes_, size = joined(data, starts[~gone], ends[~gone], left)
         words.append(np.diff(offsets))
         removed.append(np.diff(offsets) - np.diff(left))
         kept.append(bytes_)
