@@ -67,7 +67,7 @@ def _features(length: int, chunks: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=5).compress
         for batch in batches:
-            for row, data, offsets in slices(batch["text"], 4 << 20):
+            for row, data, offsets in slices(batch["text"]):
                 data = LOWER[data]
                 sets = list(shingle_sets(data, offsets, length))
                 sizes = np.array([len(s) for s in sets])
@@ -159,7 +159,7 @@ def _links(length: int, percent: int):
         unpack = zstandard.ZstdDecompressor().decompress
         rows = sorted(dict(rows).items())
         texts = pa.array([unpack(p) for _, p in rows], pa.binary()).view(pa.string())
-        sets = [s for _, data, offsets in slices(texts, 4 << 20) for s in shingle_sets(data, offsets, length)]
+        sets = [s for _, data, offsets in slices(texts) for s in shingle_sets(data, offsets, length)]
         least: dict[int, int] = {}
         out = []
         for (doc_id, _), g in zip(rows, link_sets(sets, percent).tolist()):

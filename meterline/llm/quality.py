@@ -118,14 +118,11 @@ def score_quality(docs: DataFrame, model: Model) -> DataFrame:
 
     Null and empty texts get the score of no text at all. A column of that name is replaced.
     """
-    docs = docs.drop("quality_score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = docs.select("*", F.lit(0.0).alias("quality_score")).schema
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            odds = [shared.value.log_odds(data, offsets) for _, data, offsets in slices(batch["text"])]
-            score = 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *odds]), -500, 500)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "quality_score"])
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        odds = [shared.value.log_odds(data, offsets) for _, data, offsets in slices(texts)]
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *odds]), -500, 500))))
 
-    return docs.mapInArrow(run, schema)
+    return docs.drop("quality_score").withColumn("quality_score", score("text"))
