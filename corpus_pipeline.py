@@ -7,6 +7,8 @@ than the stage it worked on.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,8 +45,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts the one with the largest id; of wholly repeated rows one."""
-    kept = exact_groups(docs).select("keep_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["keep_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    plain = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    # Ids can be missing or stand for several texts, so a row is named by both.
+    rows = docs.select(F.struct("*").alias("row"), F.concat_ws(":", F.sha2(plain, 256), "doc_id").alias("name"))
+    kept = exact_groups(docs).select(F.concat_ws(":", "digest", "keep_id").alias("name"))
+    return rows.join(kept, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
