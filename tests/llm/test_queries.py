@@ -73,3 +73,11 @@ def test_stages_judge_rows_without_an_id_or_with_a_shared_one(spark, made_up_cor
     alone = [(None, plain[0]), (3, plain[1]), (2, plain[2]), (5, plain[3])]
     copies = [(3, plain[2] + " end"), (None, plain[3] + " end")]
     assert left(pipeline.without_near_copies, [*alone, *copies]) == sorted(alone, key=repr)
+    shared = [(7, plain[0]), (9, plain[0]), (None, plain[0]), (7, plain[1]), (None, plain[2]), (None, None), (3, ""), (3, "")]
+    assert left(pipeline.without_exact_copies, shared) == sorted([(9, plain[0]), (7, plain[1]), (None, plain[2]), (3, "")], key=repr)
+
+
+def test_stages_of_no_documents(spark, made_up_corpus):
+    nothing = spark.createDataFrame([], "doc_id long, text string, name string")
+    for name, stage in pipeline.STAGES:
+        assert stage(spark, nothing, made_up_corpus).collect() == [], name
