@@ -9,55 +9,28 @@ from pyspark.sql import functions as F
 
 from meterline import schemas as S
 from meterline.functions.calendar import utc_parts
-from meterline.operators.joins import broadcast_if_small
-from meterline.runtime import materialize
-from meterline.sinks import files
+from meterline.plans.rewrite import StoredTable, rewrite_partitions
 
 _PARTS = S.PARTITION_COLUMNS
-# The folder value that stands for a null partition column.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _same(left: list, right: list):
-    return reduce(lambda a, b: a & b, (x.eqNullSafe(y) for x, y in zip(left, right)))
-
-
-def _matching(rows: DataFrame, hours: DataFrame, how: str) -> DataFrame:
-    hours = hours.toDF(*[f"of_{c}" for c in _PARTS])
-    return rows.join(hours, _same([rows[c] for c in _PARTS], [hours[c] for c in hours.columns]), how)
+def _both_hours(archive: DataFrame) -> DataFrame:
+    """For each misfiled event, the hour it is filed under and the one it belongs to."""
+    own = utc_parts(F.col("timestamp"))
+    right = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(own[c]) for c in _PARTS))
+    both = F.array(F.struct(*_PARTS), F.struct(*[own[c].alias(c) for c in _PARTS]))
+    return archive.where(F.col("timestamp").isNotNull() & ~right).select(F.inline(both))
 
 
-def _stage(spark: SparkSession, archive: DataFrame, staging: str) -> None:
-    """Write the new content of every partition that gains rows or keeps some, and list those left empty."""
+def _under_own_hour(rows: DataFrame) -> DataFrame:
     own = utc_parts(F.col("timestamp"))
-    filed, right = [F.col(c) for c in _PARTS], [own[c].alias(c) for c in _PARTS]
-    misfiled = archive.where(F.col("timestamp").isNotNull() & ~_same(filed, [own[c] for c in _PARTS]))
-    both = F.array(F.struct(*filed), F.struct(*right))
-    hours = materialize(misfiled.select(F.inline(both)).distinct())
-    true_parts = {c: F.when(F.col("timestamp").isNotNull(), own[c]).otherwise(F.col(c)) for c in _PARTS}
-    affected = _matching(archive, broadcast_if_small(hours), "left_semi").withColumns(true_parts)
-    files.overwrite_partitions(affected, f"{staging}/rows", _PARTS)
-    filled = affected.select(*_PARTS).distinct()
-    _matching(hours, filled, "left_anti").write.mode("overwrite").parquet(f"{staging}/emptied")
+    return rows.withColumns({c: F.when(F.col("timestamp").isNotNull(), own[c]).otherwise(F.col(c)) for c in _PARTS})
 
 
 def refile_archive(spark: SparkSession, archive_path: str, staging: str) -> None:
     """File every event under the UTC hour of its timestamp; events without one stay where they are.
 
-    Only partitions that gain or lose events are rewritten, from a complete copy under
-    `staging`. If a run is interrupted, call again with the same `staging` to finish it; a new
-    run takes a new folder. No other job may write to the archive meanwhile.
+    Only partitions that gain or lose events are read in full and rewritten, from a complete
+    copy under `staging` (see `rewrite`).
     """
-    if files.path_exists(spark, f"{staging}/finished/_SUCCESS"):
-        return
-    if not files.path_exists(spark, f"{staging}/emptied/_SUCCESS"):
-        _stage(spark, files.read_history(spark, archive_path), staging)
-    emptied = spark.read.parquet(f"{staging}/emptied")
-    if files.path_exists(spark, f"{staging}/rows"):
-        rows = spark.read.schema(S.ARCHIVE_SCHEMA).parquet(f"{staging}/rows")
-        files.overwrite_partitions(rows, archive_path, _PARTS)
-        nothing = rows.limit(0)
-        for hour in emptied.collect():  # at most one row per clock hour
-            values = {c: _NULL_PARTITION if v is None else v for c, v in hour.asDict().items()}
-            files.replace_partition(nothing, archive_path, values)
-    emptied.write.mode("overwrite").parquet(f"{staging}/finished")
+    rewrite_partitions(spark, StoredTable(archive_path, S.ARCHIVE_SCHEMA, tuple(_PARTS)), staging, _both_hours, _under_own_hour)

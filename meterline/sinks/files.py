@@ -33,7 +33,7 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
 def _by_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     # Rows of one partition meet in few tasks, so each partition gets few files; adaptive
     # execution splits a large partition into several tasks and merges small ones.
-    return df.hint("rebalance", *partition_cols)
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
 
 
 def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -42,7 +42,10 @@ def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> N
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions that `df` has rows for; all others stay intact."""
+    """Replace exactly the partitions that `df` has rows for; all others stay intact.
+
+    A table without partition columns is replaced as a whole.
+    """
     (
         _by_partition(df, partition_cols)
         .write.mode("overwrite")
