@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline import schemas as S
+from meterline.functions.calendar import utc_date, utc_hour_start
 
 HOUR = "1 hour"
 FIVE_MINUTES = "5 minutes"
@@ -42,15 +43,19 @@ def windowed_totals(
     value of the group is null or their sum exceeds a BIGINT. A window with no rows yields no row. `extra_keys` are
     grouped on as well and kept after the four metric columns.
     """
+    windows = events.where(has_window(F.col(time_col))).select("*", F.window(time_col, duration).alias("window"))
+    return totals_per_window(windows, families, value_col, extra_keys)
+
+
+def totals_per_window(events: DataFrame, families: dict[str, str], value_col: str = "bytes", extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Like `windowed_totals`, for events that already carry their `window`."""
     pairs = F.array(
         *[
             F.struct(F.col(key).cast("string").alias("id"), F.lit(tag).alias("type"))
             for key, tag in families.items()
         ]
     )
-    fanned = events.where(has_window(F.col(time_col))).select(
-        *extra_keys, F.window(time_col, duration).alias("window"), value_col, F.inline(pairs)
-    )
+    fanned = events.select(*extra_keys, "window", value_col, F.inline(pairs))
     return fanned.groupBy(*extra_keys, "window", "id", "type").agg(F.try_sum(value_col).alias("value")).select(
         F.col("window.start").alias("timestamp"), "id", "value", "type", *extra_keys
     )
@@ -190,3 +195,43 @@ def antenna_load_anomalies(events: DataFrame, factor: float = 3.0, min_days: int
         .where(F.col("bytes") > F.lit(factor) * F.col("typical_bytes"))
         .select("timestamp", "antenna_id", "bytes", "typical_bytes", (F.col("bytes") / F.col("typical_bytes")).alias("ratio"))
     )
+
+
+def quota_crossings(joined: DataFrame) -> DataFrame:
+    """The moment in each clock hour when an email's running total first passes its quota.
+
+    The quota is the largest of the whole hour. Rows of one moment count together, so the
+    running total sees one row per email and moment, however many events those hold. An email
+    can be back within its quota by the end of the hour, when negative bytes follow.
+    """
+    moments = (
+        joined.where(has_window(F.col("timestamp")))
+        .groupBy("email", utc_hour_start(F.col("timestamp")).alias("hour"), "timestamp")
+        .agg(F.sum(F.col("bytes").cast("decimal(20,0)")).alias("bytes"), F.max("quota").alias("quota"))
+    )
+    hour = Window.partitionBy("email", "hour")
+    so_far = F.sum("bytes").over(hour.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        moments.select("email", "hour", "timestamp", so_far.alias("so_far"), F.max("quota").over(hour).alias("quota"))
+        .where("so_far > quota")
+        .groupBy("email", "hour")
+        .agg(F.max("quota").alias("quota"), F.min("timestamp").alias("crossed_at"))
+        .select("email", F.col("hour").alias("timestamp"), "quota", "crossed_at")
+    )
+
+
+def usage_subtotals(events: DataFrame) -> DataFrame:
+    """Events and bytes by UTC day, antenna and app, with every subtotal up to the grand total.
+
+    `all_days`, `all_antennas` and `all_apps` tell a subtotal from a null value. Events are
+    summed by all three keys first, so only those sums are repeated for the eight groupings.
+    """
+    keys = {"day": "all_days", "antenna_id": "all_antennas", "app": "all_apps"}
+    finest = (
+        events.where(F.col("timestamp").isNotNull())
+        .groupBy(utc_date(F.col("timestamp")).alias("day"), "antenna_id", "app")
+        .agg(F.count("*").alias("events"), F.sum(F.col("bytes").cast("decimal(20,0)")).alias("bytes"))
+    )
+    subtotal = [(F.grouping(key) == 1).alias(name) for key, name in keys.items()]
+    totals = finest.cube(*keys).agg(*subtotal, F.sum("events").alias("events"), F.sum("bytes").try_cast("bigint").alias("bytes"))
+    return totals.select(*keys, *keys.values(), "events", "bytes")

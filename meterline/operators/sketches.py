@@ -12,13 +12,15 @@ collision among four users is already a 25% error.)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.calendar import utc_date, utc_hour_start
 
 # Log2 of the HLL register count: 4096 registers, about 1.6% relative standard error.
 DISTINCT_LG_K = 12
+# Log2 of the hashes that a set sketch keeps: below 8192 users it is exact, above about 1% off.
+SET_LG_K = 13
 # Quantile summary accuracy: rank error at most 1/QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
 
@@ -52,3 +54,24 @@ def bytes_quantiles_by_app_day(archive: DataFrame, accuracy: int = QUANTILE_ACCU
             F.col("_q")[1].cast("long").alias("p99"),
         )
     )
+
+
+def antenna_user_churn(archive: DataFrame, lg_k: int = SET_LG_K) -> DataFrame:
+    """Per antenna and UTC day: users, and how many of them are missing there the next day.
+
+    Each day's users become one sketch of a set, and neighbouring days are subtracted. If the
+    antenna has no traffic on the next day, all are lost; the latest day of all is left out,
+    as its next day is still to come. Rows without time, antenna or user are left out.
+    """
+    known = F.col("timestamp").isNotNull() & F.col("antenna_id").isNotNull() & F.col("id").isNotNull()
+    days = archive.where(known).groupBy("antenna_id", utc_date(F.col("timestamp")).alias("day")).agg(F.theta_sketch_agg("id", lg_k).alias("seen"))
+    by_day = Window.partitionBy("antenna_id").orderBy("day")
+    follows = F.lead("day").over(by_day) == F.date_add("day", 1)
+    stayed_away = F.when(follows, F.theta_difference("seen", F.lead("seen").over(by_day))).otherwise(F.col("seen"))
+    latest = archive.where(known).agg(F.max(utc_date(F.col("timestamp"))).alias("latest"))
+    users, lost = (F.theta_sketch_estimate(c) for c in ("seen", "gone"))
+    return (
+        days.select("antenna_id", "day", "seen", stayed_away.alias("gone"))
+        .join(F.broadcast(latest), F.col("day") < F.col("latest"))
+        .select("antenna_id", "day", users.alias("users"), F.least(users, lost).alias("lost"))
+    )

@@ -448,3 +448,91 @@ WITH fresh AS ({HOURLY_BYTES_ALL_FAMILIES}), matched AS (
 )
 SELECT "timestamp", type, id, status, copies, fresh_value FROM judged WHERE status IS NOT NULL
 """
+
+# Sums are null when no row has a value, and when they exceed a BIGINT.
+SPANS_OF_ACTIVITY_PER_USER = """
+WITH begun AS (
+  SELECT *, CASE WHEN epoch_us("timestamp") - epoch_us(lag("timestamp") OVER w) <= 1800000000 THEN 0 ELSE 1 END AS begins
+  FROM usage_archive WHERE id IS NOT NULL AND "timestamp" IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY "timestamp")
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY id ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS session FROM begun
+)
+SELECT id, min("timestamp") AS first_event, max("timestamp") AS last_event, count(*) AS events, TRY_CAST(sum(bytes) AS BIGINT) AS bytes
+FROM numbered GROUP BY id, session
+"""
+
+MOVES_BETWEEN_ANTENNAS = """
+WITH placed AS (
+  SELECT id, antenna_id AS from_antenna, lead(antenna_id) OVER (PARTITION BY id ORDER BY "timestamp", antenna_id) AS to_antenna
+  FROM usage_archive WHERE id IS NOT NULL AND "timestamp" IS NOT NULL AND antenna_id IS NOT NULL
+)
+SELECT from_antenna, to_antenna, count(*) AS moves, count(DISTINCT id) AS users
+FROM placed WHERE from_antenna <> to_antenna GROUP BY 1, 2
+"""
+
+FIRST_MOMENT_OVER_HOURLY_QUOTA = _JOINED + """
+, summed AS (
+  SELECT email, hour_start, "timestamp",
+         sum(bytes) OVER (PARTITION BY email, hour_start ORDER BY "timestamp" RANGE UNBOUNDED PRECEDING) AS so_far,
+         max(quota) OVER (PARTITION BY email, hour_start) AS quota
+  FROM joined
+)
+SELECT email, hour_start AS "timestamp", max(quota) AS quota, min("timestamp") AS crossed_at
+FROM summed WHERE so_far > quota GROUP BY email, hour_start
+"""
+
+USAGE_WITH_ALL_SUBTOTALS = """
+WITH e AS (
+  SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch("timestamp") / 86400) AS INTEGER) AS DATE) AS day, antenna_id, app, bytes
+  FROM usage_archive WHERE "timestamp" IS NOT NULL
+)
+SELECT day, antenna_id, app, grouping(day) = 1 AS all_days, grouping(antenna_id) = 1 AS all_antennas, grouping(app) = 1 AS all_apps,
+       count(*) AS events, TRY_CAST(sum(bytes) AS BIGINT) AS bytes
+FROM e GROUP BY CUBE (day, antenna_id, app)
+"""
+
+LIVE_AND_HOURLY_BYTES_RECONCILED = _VALID + """
+, scored AS (
+  SELECT *, max(epoch_us("timestamp")) OVER (ORDER BY arrival_ts, msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 15000000 AS wm,
+         epoch_us("timestamp") - epoch_us("timestamp") % 300000000 + 300000000 AS closes,
+         (SELECT count(*) FROM user_metadata u WHERE u.id = valid.id) AS k
+  FROM valid
+), judged AS (SELECT *, coalesce(closes <= wm, false) AS late FROM scored)
+SELECT to_timestamp(floor(epoch("timestamp") / 3600) * 3600) AS "timestamp", antenna_id,
+       CAST(coalesce(sum(bytes) FILTER (NOT late), 0) AS BIGINT) AS live_bytes,
+       CAST(coalesce(sum(bytes) FILTER (late), 0) AS BIGINT) AS late_bytes,
+       CAST(coalesce(sum(bytes) FILTER (k = 0), 0) AS BIGINT) AS unknown_bytes,
+       CAST(coalesce(sum(bytes * (k - 1)) FILTER (k > 1), 0) AS BIGINT) AS extra_bytes,
+       CAST(coalesce(sum(bytes * k), 0) AS BIGINT) AS hourly_bytes
+FROM judged GROUP BY 1, 2
+"""
+
+
+def _closed_without_redeliveries(key: str, tag: str) -> str:
+    return f"""
+SELECT to_timestamp(floor(epoch("timestamp") / 300) * 300) AS "timestamp", {key} AS id,
+       CAST(sum(bytes) AS BIGINT) AS value, '{tag}' AS type
+FROM once, horizon
+WHERE floor(epoch("timestamp") / 300) * 300 + 300 <= h
+GROUP BY 1, 2
+"""
+
+
+CLOSED_FIVE_MINUTE_BYTES_WITHOUT_REDELIVERIES = (
+    _VALID
+    + """, once AS (SELECT DISTINCT payload, "timestamp", bytes, app, id, antenna_id FROM valid)"""
+    + "UNION ALL".join(_closed_without_redeliveries(k, t) for k, t in (("antenna_id", "antenna_total_bytes"), ("id", "user_total_bytes"), ("app", "app_total_bytes")))
+)
+
+ALERTS_OF_ANTENNAS_SILENT_FOR_TWO_HOURS = _DECODED + """
+, seen AS (
+  SELECT antenna_id, arrival_ts, lead(arrival_ts) OVER (PARTITION BY antenna_id ORDER BY arrival_ts) AS back,
+         (SELECT max(arrival_ts) FROM usage_messages) AS latest
+  FROM typed WHERE is_object AND antenna_id IS NOT NULL
+), silences AS (
+  SELECT * FROM seen WHERE epoch_us(coalesce(back, latest)) - epoch_us(arrival_ts) > 7200000000
+)
+SELECT antenna_id, arrival_ts + INTERVAL 2 HOUR AS alert_ts, 'silent' AS alert FROM silences
+UNION ALL SELECT antenna_id, back, 'back' FROM silences WHERE back IS NOT NULL
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline import schemas as S
 from meterline.functions.calendar import utc_parts
 from meterline.functions.decode import decode_messages
+from meterline.operators import activity as AC
 from meterline.operators import audits as A
 from meterline.operators import events as E
 from meterline.operators import metrics as M
@@ -192,6 +193,36 @@ def antenna_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.antenna_silence(_archive(spark, tables_dir))
 
 
+def usage_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's spans of activity, ended by a pause of over 30 minutes."""
+    return AC.usage_sessions(_archive(spark, tables_dir))
+
+
+def antenna_handovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often users moved from one antenna straight to another."""
+    return AC.antenna_handovers(_archive(spark, tables_dir))
+
+
+def antenna_user_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated users of each antenna and day, and how many are missing there the next day."""
+    return SK.antenna_user_churn(_archive(spark, tables_dir))
+
+
+def quota_crossing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moment in each clock hour when an email passed its quota."""
+    return M.quota_crossings(_joined(spark, tables_dir))
+
+
+def usage_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic by day, antenna and app with every subtotal up to the grand total."""
+    return M.usage_subtotals(_archive(spark, tables_dir))
+
+
+def live_hourly_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why live and hourly totals differ, per antenna and hour: late, unknown and repeated users."""
+    return Q.live_hourly_reconciliation(_messages(spark, tables_dir), _users(spark, tables_dir))
+
+
 def published_metrics_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published hourly metrics that are missing, outdated, repeated or without traffic."""
     published = T.metric_table(spark, T.table_path(tables_dir, "published_hourly"))

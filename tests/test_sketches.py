@@ -3,11 +3,15 @@
 import os
 
 import pytest
+from fixtures import archive_df
+from oracle import duckdb_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterline import reports as R
 from meterline.functions.calendar import utc_date, utc_hour_start
+from meterline.plans import daily_users as DU
+from meterline.plans import jobs as J
 from meterline.sources import tables as T
 
 
@@ -57,3 +61,49 @@ def test_byte_quantiles_are_group_values_within_one_percent_of_rank(spark, data_
     exact_counts = {(r.day, r.app): r.n for r in rows.groupBy("day", "app").agg(F.count(F.lit(1)).alias("n")).collect()}
     # (null app is its own group and compares as a dictionary key here)
     assert all(exact_counts[(r.day, r.app)] == r.events for r in approx.collect())
+
+
+def _within(pairs, usual, worst):
+    errors = sorted(abs(got - want) / size for got, want, size in pairs)
+    assert errors[int(0.95 * (len(errors) - 1))] <= usual and errors[-1] <= worst
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_users_of_a_week_from_daily_summaries(spark, data_dir, folder):
+    exact = """
+    WITH e AS (SELECT antenna_id, id, CAST(epoch_us("timestamp") // 86400000000 AS INTEGER) AS d FROM usage_archive WHERE "timestamp" IS NOT NULL),
+    days AS (SELECT DISTINCT antenna_id, d FROM e)
+    SELECT days.antenna_id, DATE '1970-01-01' + days.d AS day, count(DISTINCT e.id) AS users
+    FROM days JOIN e ON e.antenna_id IS NOT DISTINCT FROM days.antenna_id AND e.d BETWEEN days.d - 6 AND days.d GROUP BY days.antenna_id, days.d
+    """
+    want = {(a, str(d)[:10]): n for a, d, n in duckdb_rows(os.path.join(data_dir, folder), exact)[1]}
+    got = {(r.antenna_id, str(r.day)): r.users for r in J.distinct_users_by_span(spark, os.path.join(data_dir, folder)).collect()}
+    assert got.keys() == want.keys()
+    _within([(got[k], want[k], max(1, want[k])) for k in want], 0.05, 0.15)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_users_missing_the_next_day(spark, data_dir, folder):
+    exact = """
+    WITH e AS (SELECT DISTINCT antenna_id, id, CAST(epoch_us("timestamp") // 86400000000 AS INTEGER) AS d FROM usage_archive
+               WHERE "timestamp" IS NOT NULL AND antenna_id IS NOT NULL AND id IS NOT NULL)
+    SELECT a.antenna_id, DATE '1970-01-01' + a.d AS day, count(*) AS users, count(*) FILTER (b.id IS NULL) AS lost
+    FROM e a LEFT JOIN e b ON a.antenna_id = b.antenna_id AND a.id = b.id AND b.d = a.d + 1
+    WHERE a.d < (SELECT max(d) FROM e) GROUP BY a.antenna_id, a.d
+    """
+    want = {(a, str(d)[:10]): (n, lost) for a, d, n, lost in duckdb_rows(os.path.join(data_dir, folder), exact)[1]}
+    got = {(r.antenna_id, str(r.day)): (r.users, r.lost) for r in R.antenna_user_churn(spark, os.path.join(data_dir, folder)).collect()}
+    assert got.keys() == want.keys()
+    for i in range(2):
+        _within([(got[k][i], want[k][i], want[k][0]) for k in want], 0.05, 0.1)
+
+
+def test_summaries_are_replaced_by_day_and_serve_any_span(spark, scratch_dir):
+    day = 86_400
+    archive = archive_df(spark, [(0, "u1", "A", "X", 1), (day, "u1", "A", "X", 1), (day, "u2", "A", "X", 1), (2 * day, None, "A", "X", 1), (9 * day, "u3", "A", "X", 1)])
+    path = f"{scratch_dir}/daily"
+    DU.store_daily_users(archive, path)
+    DU.store_daily_users(archive.where("day = 20"), path)
+    assert [r.users for r in DU.distinct_users_by_span(spark, path).orderBy("day").collect()] == [1, 2, 2, 1]
+    assert [r.users for r in DU.distinct_users_by_span(spark, path, days=1).orderBy("day").collect()] == [1, 2, 0, 1]
+    assert [tuple(r) for r in DU.users_between(spark, path, "2020-09-19", "2020-09-20").collect()] == [("A", 2)]
