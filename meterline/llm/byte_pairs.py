@@ -240,5 +240,6 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
         finally:
             # The worker process lives on and may serve other work next.
             pairs.segments.clear()
+            pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded string")

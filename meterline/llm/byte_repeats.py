@@ -1,9 +1,9 @@
 """Remove byte strings that occurred earlier in the corpus.
 
-Every position of every text starts a suffix. Suffixes at content-chosen positions are
-indexed in order of the hash of their first bytes; the index of a key range is a family of
-sorted levels into which the documents' blocks go in id order: a new block is looked up in
-every level for long matches, then added, and levels of like size merge (see `repeats`).
+Windows of a fixed number of bytes are compared by hash, exactly but for collisions. Each range
+of hashes keeps a family of sorted levels into which the blocks of documents go in id order: a
+new block is looked up in every level, then added, and levels of like size merge (see
+`repeats`). There are no suffix arrays; they would take several times the corpus on disk.
 """
 
 from __future__ import annotations

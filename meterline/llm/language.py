@@ -31,7 +31,7 @@ _BYTES_PER_ODDS = 1.5
 def learn_dictionaries(docs: DataFrame, passages: int = 300, sampled_docs: int = 2_000) -> dict[str, bytes]:
     """A raw-content dictionary for each `lang` of `docs`.
 
-    It holds at most `passages` passages of 400 characters, chosen by hash from about
+    It holds at most `passages` different passages of 400 characters, chosen by hash from about
     `sampled_docs` documents of the language: the only training data that is used.
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
@@ -44,7 +44,7 @@ def learn_dictionaries(docs: DataFrame, passages: int = 300, sampled_docs: int =
     at = F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("text")), F.lit(_PASSAGE)))
     cut = some.select("lang", "text", at.alias("at")).select("lang", F.expr(f"substring(text, at, {_PASSAGE})").alias("text"))
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    cut = cut.withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= passages)
+    cut = cut.distinct().withColumn("n", F.row_number().over(by_hash)).where(F.col("n") <= passages)
     parts: dict[str, list[str]] = {}
     for row in cut.orderBy("lang", "n").collect():
         parts.setdefault(row["lang"], []).append(row["text"])

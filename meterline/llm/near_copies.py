@@ -63,7 +63,12 @@ def _chunk_keys(sets: list[np.ndarray], chunks: int) -> np.ndarray:
     return np.stack(keys, 1).view(np.int64)
 
 
-def _features(length: int, chunks: int):
+def _least_members(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """For each set so many of its least hashes that alike sets have one of them in common."""
+    return [mix(s[: len(s) - (percent * len(s) + 99) // 100 + 1]).view(np.int64) for s in sets]
+
+
+def _features(length: int, chunks: int, percent: int, every_link: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = zstandard.ZstdCompressor(level=5).compress
         for batch in batches:
@@ -73,11 +78,14 @@ def _features(length: int, chunks: int):
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
                 names = np.zeros((len(sets), 2), np.int64)
-                keys = np.zeros((0, chunks * _CHUNK), np.int64)
+                keys: list[np.ndarray] = []
                 if len(full):
-                    keys = _chunk_keys([sets[i] for i in full], chunks)
+                    some = [sets[i] for i in full]
+                    keys = _least_members(some, percent) if every_link else list(_chunk_keys(some, chunks))
                     names[full] = [((s * np.uint64(0x9FB21C651E98DF25)).sum().view(np.int64), mix(s).sum().view(np.int64)) for s in (sets[i] for i in full)]
-                ends = np.concatenate(([0], np.cumsum(np.where(sizes > 0, chunks * _CHUNK, 0))))
+                filed = np.zeros(len(sets), np.int64)
+                filed[full] = [len(k) for k in keys]
+                ends = np.concatenate(([0], np.cumsum(filed)))
                 whole = memoryview(data)
                 packed = [pack(whole[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
@@ -86,7 +94,7 @@ def _features(length: int, chunks: int):
                         pa.array(sizes, pa.int64()),
                         pa.array(names[:, 0]),
                         pa.array(names[:, 1]),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys.reshape(-1))),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))),
                         pa.array(packed, pa.binary()),
                     ],
                     ["doc_id", "n_shingles", "set_low", "set_high", "keys", "packed"],
@@ -188,14 +196,16 @@ def _links(length: int, percent: int):
     return run
 
 
-def near_copies(docs: DataFrame, length: int = 5, percent: int = 80, chunks: int = 8, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def near_copies(docs: DataFrame, length: int = 5, percent: int = 80, chunks: int = 8, block_shingles: int = BLOCK_SHINGLES, every_link: bool = False) -> DataFrame:
     """Group documents that links of near-equal shingle sets join, directly or in steps.
 
     A text's set holds its distinct runs of `length` words (A-Z in lower case, split at ASCII
     white space), or all its words as one run if there are fewer. Two texts are linked when
     their sets have at least `percent` % of their union in common. Every pair whose signatures
     of 4 * `chunks` symbols differ in fewer than 2 * `chunks` is found: at 85 % similarity six
-    chunks miss 1 pair in 20,000, at 80 % eight chunks miss 1 in 6,000. Null and empty texts
+    chunks miss 1 pair in 20,000, at 80 % eight chunks miss 1 in 6,000. With `every_link`, texts
+    are filed by part of their shingles instead, and no pair is missed; common phrases make
+    this much slower, so it is for small corpora and for checks. Null and empty texts
     are linked with nothing, nor are rows without an id. Other columns are ignored.
 
     Returns, for each row: doc_id, n_shingles, component_id (least doc_id of the group) and
@@ -203,7 +213,7 @@ def near_copies(docs: DataFrame, length: int = 5, percent: int = 80, chunks: int
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "signatures")
-    docs.select("doc_id", "text").mapInArrow(_features(length, chunks), _FEATURES).write.parquet(path)
+    docs.select("doc_id", "text").mapInArrow(_features(length, chunks, percent, every_link), _FEATURES).write.parquet(path)
     features = spark.read.schema(_FEATURES).parquet(path)
 
     # One document stands for all with the same set.

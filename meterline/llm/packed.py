@@ -122,12 +122,20 @@ def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tu
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word.
+    """A 64-bit hash of each word, in memory bounded by a slice.
 
     Polynomials modulo 2**64 give some long regular strings the same hash, so words over
     _LONG_WORD bytes are hashed as a whole instead.
     """
-    hashes = mix(SpanHashes(BYTE_VALUES[data]).spans(starts, ends))
+    hashes = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        first = starts[at]
+        stop = int(np.searchsorted(ends, first + SLICE_BYTES, "right"))
+        if stop > at:
+            spans = SpanHashes(BYTE_VALUES[data[first : ends[stop - 1]]]).spans(starts[at:stop] - first, ends[at:stop] - first)
+            hashes[at:stop] = mix(spans)
+        at = max(stop, at + 1)
     for i in np.flatnonzero(ends - starts > _LONG_WORD).tolist():
         digest = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
         hashes[i] = int.from_bytes(digest, "little")

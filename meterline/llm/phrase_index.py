@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.packed import BYTE_VALUES, LOWER, SpanHashes, distinct, mix, ragged, slices, word_spans
+from meterline.llm.packed import LOWER, distinct, ragged, slices, word_hashes, word_spans
 from meterline.runtime import new_work_dir
 
 SHARD_BYTES = 4 << 20
 # Passages are sent to the shards in blocks of at most so many bytes of text.
-PASSAGE_BYTES = 32 << 20
+PASSAGE_BYTES = 4 << 20
 # Positions left free between documents, so that no phrase or near match spans two.
 _GAP = 256
 
@@ -37,7 +38,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Hashes of the lower-cased words, and where each text's words begin."""
     data = LOWER[data]
     starts, ends, words = word_spans(data, offsets, IN_WORD)
-    return mix(SpanHashes(BYTE_VALUES[data]).spans(starts, ends)), words
+    return word_hashes(data, starts, ends), words
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +108,8 @@ class Passages:
         firsts, number = distinct(*windows.T)
         items_of: list[set[str]] = [set() for _ in firsts]
         for n, name in zip(number.tolist(), names):
-            items_of[n].add(name)
+            if name is not None:
+                items_of[n].add(name)
         return cls(terms, windows[firsts], sizes[firsts], [sorted(s) for s in items_of])
 
 
@@ -170,7 +172,7 @@ def find_passages(index: DataFrame, benchmark: DataFrame, length: int = 10, reac
     are listed as near. The items go to the shards in blocks of bounded size.
 
     Returns one row per indexed document: doc_id, n_words, hits (indexes of the words inside
-    any occurrence), items and near_items (ids as strings).
+    any occurrence), items and near_items (ids as strings; items without an id have hits only).
     """
     spark = index.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
@@ -178,7 +180,7 @@ def find_passages(index: DataFrame, benchmark: DataFrame, length: int = 10, reac
     blocks = -(-total // passage_bytes) or 1
     schema = "shard long, row int, doc_id long, n_words long, hits array<int>, items array<string>, near_items array<string>"
 
-    def search(block: int) -> DataFrame:
+    def search(block: int) -> tuple[DataFrame, Broadcast]:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         shared = spark.sparkContext.broadcast(Passages.of([tuple(r) for r in own.collect()], length))
 
@@ -213,12 +215,18 @@ def find_passages(index: DataFrame, benchmark: DataFrame, length: int = 10, reac
                         ["shard", "row", "doc_id", "n_words", "hits", "items", "near_items"],
                     )
 
-        return index.mapInArrow(run, schema)
-
-    found = search(0)
-    if blocks > 1:
-        for block in range(1, blocks):
-            found = found.unionAll(search(block))
+        return index.mapInArrow(run, schema), shared
+
+    if blocks == 1:
+        found, _ = search(0)
+    else:
+        path = new_work_dir(spark, "passages")
+        for block in range(blocks):
+            # One block after the other, so that only one is in memory.
+            part, shared = search(block)
+            part.write.parquet(f"{path}/{block}")
+            shared.destroy()
+        found = spark.read.schema(schema).parquet(f"{path}/*")
         every = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
         found = found.groupBy("shard", "row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), every("hits"), every("items"), every("near_items"))
     return found.select("doc_id", "n_words", "hits", "items", "near_items")

@@ -30,6 +30,9 @@ _LANGUAGE_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
 _QUALITY_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 _LIKELIHOOD_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 7 = 2"
 
+# Words among which a benchmark passage of ten words counts as near.
+_NEAR_REACH = 14
+
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -64,8 +67,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document stands in the benchmark, and in which items."""
-    found = find_passages(build_index(_table(spark, sf_dir, "documents")), _table(spark, sf_dir, "benchmark"))
+    """How much of each document stands in the benchmark, in which items, and how many more come near.
+
+    Near are items of which some ten words in a row stand within 14 words, in any order.
+    """
+    found = find_passages(build_index(_table(spark, sf_dir, "documents")), _table(spark, sf_dir, "benchmark"), reach=_NEAR_REACH)
     return found.select(
         "doc_id",
         "n_words",
@@ -73,6 +79,7 @@ def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
+        F.size(F.array_except("near_items", "items")).cast("long").alias("n_near_items"),
     )
 
 

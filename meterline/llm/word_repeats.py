@@ -1,10 +1,9 @@
 """Remove word sequences that occurred earlier in the corpus.
 
-Documents are parsed relative to the earlier ones, as in relative Lempel-Ziv coding: each
-block of documents is indexed by phrases cut at content-chosen places, later documents are
-taken apart into the same phrases, and neighbouring phrases known from any earlier block
-join into long factors. Where a factor ends, its phrase is met in differing surroundings;
-there every single window across the boundary is looked up (see `repeats`).
+Each block of documents is indexed by phrases cut at content-chosen places, and later documents
+are taken apart into the same phrases and looked up. A phrase that is known in one surrounding
+only is decided as a whole; where it is met in several, every single window across its edges is
+looked up (see `repeats`). Phrases are found by hash, not extended word by word as factors are.
 """
 
 from __future__ import annotations

@@ -90,3 +90,7 @@ def test_long_chain(spark):
 
 def test_empty_table(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_every_link_is_found_on_request(spark):
+    check(spark, 3, 60, every_link=True)

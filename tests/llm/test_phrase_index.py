@@ -49,3 +49,10 @@ def test_empty_tables(spark):
     assert find_passages(build_index(none), items).collect() == []
     assert [tuple(r) for r in find_passages(build_index(some), items.limit(0)).collect()] == [(1, 3, [], [], [])]
     assert [tuple(r) for r in find_passages(build_index(some), items).collect()] == [(1, 3, [1, 2], ["1"], [])]
+
+
+def test_items_without_an_id_share_words_with_others(spark):
+    docs = spark.createDataFrame([(1, "x a b c d e y"), (2, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, "a b c d e"), (7, "A b c d e"), (None, "x a b")], "item_id long, text string")
+    got = {r.doc_id: (r.hits, r.items) for r in find_passages(build_index(docs), bench, length=5).collect()}
+    assert got == {1: ([0, 1, 2, 3, 4, 5], ["7"]), 2: ([], [])}
