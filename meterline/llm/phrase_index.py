@@ -187,7 +187,8 @@ def find_passages(index: DataFrame, benchmark: DataFrame, length: int = 10, reac
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             p = shared.value
             for batch in batches:
-                for row in batch.to_pylist():
+                # One shard at a time: together they are as large as the texts.
+                for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
                     counts = np.array(row["word_counts"], np.int64)
                     first = np.cumsum(counts) - counts + np.arange(len(counts)) * _GAP
                     hits = [set() for _ in counts]
