@@ -27,7 +27,7 @@ from meterline.llm.packed import as_one, ragged
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 
 # Words and segments remembered from batch to batch, at most.
-MOST_KEPT = 200_000
+MOST_KEPT = 400_000
 BATCH_BYTES = 4 << 20
 
 
