@@ -1,8 +1,8 @@
 """A small causal self-attention model over subword ids, in numpy.
 
-One attention layer looks at the last 32 subwords. A token's query, key, value and own
+One attention layer looks at the last 16 subwords. A token's query, key, value and own
 contribution are rows of one table; what is left is batched matrix products over blocks of
-32 positions, each of which sees its own block and the one before it: windows of 64 overlap
+16 positions, each of which sees its own block and the one before it: windows of 32 overlap
 by half, and every token is scored once. The next subword's probability is that of its
 class, which the layer predicts, times its share in the class, which is counted.
 """
@@ -15,19 +15,20 @@ import numpy as np
 
 from meterline.llm.packed import ragged
 
-SPAN = 32
+SPAN = 16
 _HEAD, _SIZE = 8, 16
 _PARTS = np.cumsum([_HEAD, _HEAD, _SIZE])
 _WIDTH = 2 * _HEAD + 2 * _SIZE
-_BLOCKS = 512
+_BLOCKS = 128
+_NEIGHBOURS = 128
 
-# Causal: position i of a block sees the 32 positions that end with itself.
+# Causal: position i of a block sees the 16 positions that end with itself.
 _seen = np.arange(2 * SPAN)[None, :] - np.arange(SPAN)[:, None]
 _SEEN = (_seen > 0) & (_seen <= SPAN)
 
 
 def in_blocks(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs and targets of every text in blocks of 32, and which blocks begin a text.
+    """Inputs and targets of every text in blocks of 16, and which blocks begin a text.
 
     The input is the subword before the target, `start` at a text's beginning; targets past
     a text's end are -1.
@@ -56,6 +57,10 @@ class AttentionModel:
     classes: np.ndarray  # of each subword
     share: np.ndarray  # natural log of each subword's share in its class
 
+    def parameters(self) -> list[np.ndarray]:
+        """What training changes, the table of subwords first."""
+        return [self.table, self.distance, self.layer, self.bias]
+
     def _attend(self, inputs: np.ndarray, first: np.ndarray, before: np.ndarray | None):
         rows = self.table[inputs]
         query, key, value, own = np.split(rows, _PARTS, axis=2)
@@ -88,50 +93,72 @@ class AttentionModel:
         return out
 
 
-def _classes(ids: np.ndarray, vocabulary: int, count: int, random: np.random.Generator) -> np.ndarray:
-    """Group subwords by what stands before them: k-means on their neighbours' distribution."""
-    times = np.bincount(ids, minlength=vocabulary)
-    frequent = np.argsort(-times, kind="stable")[:400]
-    column = np.full(vocabulary, len(frequent))
+def columns(times: np.ndarray) -> np.ndarray:
+    """A column for each subword as a neighbour: the most frequent have their own, the rest share one."""
+    column = np.full(len(times), _NEIGHBOURS - 1)
+    frequent = np.argsort(-times, kind="stable")[: _NEIGHBOURS - 1]
     column[frequent] = np.arange(len(frequent))
+    return column
+
+
+def neighbours(ids: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """How often each subword follows each column."""
+    pairs = np.bincount(ids[1:] * _NEIGHBOURS + column[ids[:-1]], minlength=len(column) * _NEIGHBOURS)
+    return pairs.astype(np.float32).reshape(-1, _NEIGHBOURS)
+
+
+def _classes(times: np.ndarray, pairs: np.ndarray, count: int) -> np.ndarray:
+    """Group subwords by what stands before them: k-means on their neighbours' distribution."""
     used = np.flatnonzero(times)
-    row = np.zeros(vocabulary, np.int64)
-    row[used] = np.arange(len(used))
-    width = len(frequent) + 1
-    pairs = np.bincount(row[ids[1:]] * width + column[ids[:-1]], minlength=len(used) * width).reshape(-1, width).astype(np.float32)
-    expected = pairs.sum(1, keepdims=True) * pairs.sum(0) / max(1, pairs.sum()) + 1e-6
-    points = np.log1p(pairs / expected) * np.minimum(1, pairs.sum(1, keepdims=True) / 20)
-    points = points @ random.normal(0, 1 / 8, (width, 64)).astype(np.float32)
+    points = pairs[used]
+    seen = points.sum(1, keepdims=True)
+    points /= seen * points.sum(0) / max(1, points.sum()) + 1e-6
+    np.log1p(points, out=points)
+    points *= np.minimum(1, seen / 20)
     weight = times[used].astype(np.float64)
     centres = points[np.argsort(-weight, kind="stable")[:count]]
-    for _ in range(12):
+    near = np.zeros(len(used), np.int64)
+    for _ in range(12 if len(used) else 0):
         near = ((centres**2).sum(1) - 2 * points @ centres.T).argmin(1)
         mass = np.bincount(near, weight, len(centres))
         sums = np.stack([np.bincount(near, weight * points[:, k], len(centres)) for k in range(points.shape[1])], 1)
         centres = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1)[:, None], centres).astype(np.float32)
-    classes = np.zeros(vocabulary, np.int64)
+    classes = np.zeros(len(times), np.int64)
     classes[used] = near
     return classes
 
 
-def train(texts: list[np.ndarray], vocabulary: int, end: int, classes: int = 64, steps: int = 900, batch: int = 192, rate: float = 0.03) -> AttentionModel:
-    """Fit the model to texts given as subword ids, each ending with `end`, by Adam."""
+def untrained(times: np.ndarray, pairs: np.ndarray, classes: int = 192) -> AttentionModel:
+    """A model that knows how frequent subwords are and which are alike; the last id ends texts."""
     random = np.random.default_rng(7)
-    ids = np.concatenate([*texts, np.array([end, end])]).astype(np.int64)
-    group = _classes(ids, vocabulary, classes - 1, random)
-    group[end] = classes - 1
-    times = np.bincount(ids, minlength=vocabulary) + 0.05
-    share = np.log(times / np.bincount(group, times, classes)[group]).astype(np.float32)
+    group = _classes(times, pairs, classes - 1)
+    group[-1] = classes - 1
+    smooth = times + 0.05
+    share = np.log(smooth / np.bincount(group, smooth, classes)[group]).astype(np.float32)
     scale = lambda *shape: random.normal(0, 0.1, shape).astype(np.float32)
-    model = AttentionModel(scale(vocabulary, _WIDTH), np.zeros((SPAN, 2 * SPAN), np.float32), scale(_SIZE, classes), np.zeros(classes, np.float32), group, share)
-    offsets = np.cumsum([0, *map(len, texts)])
-    inputs, targets, first = in_blocks(ids[: offsets[-1]], offsets, end)
-    if not len(inputs):
-        return model
-    params = [model.table, model.distance, model.layer, model.bias]
+    frequent = np.log(np.bincount(group, smooth, classes) + 1e-9)
+    frequent = np.maximum(frequent - frequent.max(), -50).astype(np.float32)
+    return AttentionModel(scale(len(times), _WIDTH), np.zeros((SPAN, 2 * SPAN), np.float32), scale(_SIZE, classes), frequent, group, share)
+
+
+def fit(model: AttentionModel, ids: np.ndarray, rounds: int = 1, turn: int = 0, least_steps: int = 600, batch: int = 384, rate: float = 0.05) -> np.ndarray:
+    """Fit the model by Adam to texts that each end with the last id; how often each subword was met.
+
+    Every stretch of the texts is used once in one of `rounds` calls, of which this is number
+    `turn`, or more often where that makes fewer than `least_steps` steps in all.
+    """
+    end = len(model.share) - 1
+    offsets = np.append(0, np.flatnonzero(ids == end) + 1)
+    inputs, targets, first = in_blocks(ids, offsets, end)
+    met = np.zeros(len(model.share), np.float32)
+    random = np.random.default_rng(7)
+    starts = np.arange(0, len(inputs), batch)
+    passes = -(-least_steps // max(1, len(starts)))
+    order = np.concatenate([random.permutation(starts) for _ in range(passes)])
+    mine = np.array_split(order, rounds)[turn]
+    params = model.parameters()
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    for step in range(1, steps + 1):
-        at = int(random.integers(0, max(1, len(inputs) - batch)))
+    for step, at in enumerate(mine.tolist(), 1):
         some = slice(at, at + batch)
         x, y, begins = inputs[some], targets[some].reshape(-1), first[some].copy()
         begins[0] = True
@@ -140,7 +167,7 @@ def train(texts: list[np.ndarray], vocabulary: int, end: int, classes: int = 64,
         wrong = flat @ model.layer + model.bias
         wrong = np.exp(wrong - wrong.max(1, keepdims=True))
         wrong /= wrong.sum(1, keepdims=True)
-        wrong[np.arange(len(y)), group[y]] -= 1
+        wrong[np.arange(len(y)), model.classes[y]] -= 1
         wrong[y < 0] = 0
         wrong /= max(1, (y >= 0).sum())
         back = ((wrong @ model.layer.T) * (flat > 0)).reshape(hidden.shape)
@@ -151,13 +178,13 @@ def train(texts: list[np.ndarray], vocabulary: int, end: int, classes: int = 64,
         rows = np.concatenate((to_scores @ keys, to_keys[:, SPAN:], to_values[:, SPAN:], back), axis=2)
         # What a block learns about the one before it.
         rows[:-1, :, _HEAD : _PARTS[2]] += np.concatenate((to_keys[1:, :SPAN], to_values[1:, :SPAN]), axis=2)
-        order = np.argsort(x.reshape(-1), kind="stable")
-        used, begin = np.unique(x.reshape(-1)[order], return_index=True)
-        table = np.add.reduceat(rows.reshape(-1, _WIDTH)[order], begin)
-        now = rate * min(1, step / 50) * (1 - step / (steps + 1))
+        by_id = np.argsort(x.reshape(-1), kind="stable")
+        used, begin = np.unique(x.reshape(-1)[by_id], return_index=True)
+        table = np.add.reduceat(rows.reshape(-1, _WIDTH)[by_id], begin)
+        met[used] += np.diff(np.append(begin, len(by_id)))
+        now = rate * min(1, step / 50) * (1 - (turn + step / (len(mine) + 1)) / rounds)
         for p, (mean, square), part, g in zip(params, moments, (used, ..., ..., ...), (table, to_scores.sum(0), flat.T @ wrong, wrong.sum(0))):
             mean[part] = 0.9 * mean[part] + 0.1 * g
             square[part] = 0.99 * square[part] + 0.01 * g * g
             p[part] -= now * (mean[part] / (1 - 0.9**step)) / (np.sqrt(square[part] / (1 - 0.99**step)) + 1e-8)
-    model.bias[np.bincount(group, minlength=classes) == 0] = -50  # no subword can be of an empty class
-    return model
+    return met
