@@ -20,7 +20,7 @@ _HEAD, _SIZE = 8, 16
 _PARTS = np.cumsum([_HEAD, _HEAD, _SIZE])
 _WIDTH = 2 * _HEAD + 2 * _SIZE
 _BLOCKS = 128
-_NEIGHBOURS = 128
+_NEIGHBOURS = 64
 
 # Causal: position i of a block sees the 16 positions that end with itself.
 _seen = np.arange(2 * SPAN)[None, :] - np.arange(SPAN)[:, None]
