@@ -80,10 +80,11 @@ class AttentionModel:
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log of each target's probability; 0 where there is none."""
         out = np.zeros(targets.shape, np.float32)
+        room = np.empty((_BLOCKS * SPAN, self.layer.shape[1]), np.float32)
         for at in range(0, len(inputs), _BLOCKS):
             some = slice(at, at + _BLOCKS)
             *_, hidden = self._attend(inputs[some], first[some], inputs[at - 1] if at else None)
-            scores = hidden.reshape(-1, _SIZE) @ self.layer
+            scores = np.matmul(hidden.reshape(-1, _SIZE), self.layer, out=room[: hidden.shape[0] * SPAN])
             scores += self.bias
             wanted = targets[some].reshape(-1)
             own = scores[np.arange(len(wanted)), self.classes[wanted]]
@@ -144,8 +145,8 @@ def untrained(times: np.ndarray, pairs: np.ndarray, classes: int = 192) -> Atten
 def fit(model: AttentionModel, ids: np.ndarray, rounds: int = 1, turn: int = 0, least_steps: int = 600, batch: int = 384, rate: float = 0.05) -> np.ndarray:
     """Fit the model by Adam to texts that each end with the last id; how often each subword was met.
 
-    Every stretch of the texts is used once in one of `rounds` calls, of which this is number
-    `turn`, or more often where that makes fewer than `least_steps` steps in all.
+    This is call number `turn` of `rounds`, each with texts of its own. Every stretch of them is
+    used once, or more often where that makes fewer than the call's share of `least_steps`.
     """
     end = len(model.share) - 1
     offsets = np.append(0, np.flatnonzero(ids == end) + 1)
@@ -153,24 +154,27 @@ def fit(model: AttentionModel, ids: np.ndarray, rounds: int = 1, turn: int = 0,
     met = np.zeros(len(model.share), np.float32)
     random = np.random.default_rng(7)
     starts = np.arange(0, len(inputs), batch)
-    passes = -(-least_steps // max(1, len(starts)))
+    passes = -(-least_steps // (rounds * max(1, len(starts))))
     order = np.concatenate([random.permutation(starts) for _ in range(passes)])
-    mine = np.array_split(order, rounds)[turn]
+    room = np.empty((batch * SPAN, model.layer.shape[1]), np.float32)
     params = model.parameters()
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    for step, at in enumerate(mine.tolist(), 1):
+    for step, at in enumerate(order.tolist(), 1):
         some = slice(at, at + batch)
         x, y, begins = inputs[some], targets[some].reshape(-1), first[some].copy()
         begins[0] = True
         query, keys, values, weights, total, hidden = model._attend(x, begins, None)
         flat = hidden.reshape(-1, _SIZE)
-        wrong = flat @ model.layer + model.bias
-        wrong = np.exp(wrong - wrong.max(1, keepdims=True))
-        wrong /= wrong.sum(1, keepdims=True)
-        wrong[np.arange(len(y)), model.classes[y]] -= 1
-        wrong[y < 0] = 0
-        wrong /= max(1, (y >= 0).sum())
-        back = ((wrong @ model.layer.T) * (flat > 0)).reshape(hidden.shape)
+        # Each row holds the classes' errors times the row's total; `share` takes that out again.
+        wrong = np.matmul(flat, model.layer, out=room[: len(flat)])
+        wrong += model.bias
+        np.clip(wrong, -80, 80, out=wrong)
+        np.exp(wrong, out=wrong)
+        sums = wrong @ np.ones(wrong.shape[1], np.float32)
+        wrong[np.arange(len(y)), model.classes[y]] -= sums
+        share = ((y >= 0) / max(1, (y >= 0).sum())).astype(np.float32) / sums
+        back = ((wrong @ model.layer.T) * share[:, None] * (flat > 0)).reshape(hidden.shape)
+        to_layer = (wrong.T @ (flat * share[:, None])).T
         weights = weights / total
         to_weights = back @ values.transpose(0, 2, 1)
         to_scores = weights * (to_weights - (to_weights * weights).sum(2, keepdims=True))
@@ -182,8 +186,8 @@ def fit(model: AttentionModel, ids: np.ndarray, rounds: int = 1, turn: int = 0,
         used, begin = np.unique(x.reshape(-1)[by_id], return_index=True)
         table = np.add.reduceat(rows.reshape(-1, _WIDTH)[by_id], begin)
         met[used] += np.diff(np.append(begin, len(by_id)))
-        now = rate * min(1, step / 50) * (1 - (turn + step / (len(mine) + 1)) / rounds)
-        for p, (mean, square), part, g in zip(params, moments, (used, ..., ..., ...), (table, to_scores.sum(0), flat.T @ wrong, wrong.sum(0))):
+        now = rate * min(1, step / 50) * (1 - (turn + step / (len(order) + 1)) / rounds)
+        for p, (mean, square), part, g in zip(params, moments, (used, ..., ..., ...), (table, to_scores.sum(0), to_layer, share @ wrong)):
             mean[part] = 0.9 * mean[part] + 0.1 * g
             square[part] = 0.99 * square[part] + 0.01 * g * g
             p[part] -= now * (mean[part] / (1 - 0.9**step)) / (np.sqrt(square[part] / (1 - 0.99**step)) + 1e-8)

@@ -1,10 +1,9 @@
 """How likely each text is under a language model learnt from the corpus.
 
 Two models see the words of a text and the end that follows them. One counts words over all
-training texts. The other is a causal self-attention model over subwords (see `attention`). It knows
-how often each subword stands in all training texts, and is fitted to a fixed share of them:
-tasks train copies of it on their own texts, and after each round the copies are averaged. The
-text's score mixes both, word by word.
+training texts. The other is a causal self-attention model over subwords (see `attention`), fitted to all
+training texts: each block of documents trains a copy of it on texts of its own, and after each
+round the copies are averaged. The text's score mixes both, word by word.
 
 Counting meets the texts again in two exchanges: blocks of documents send their distinct
 words once, the tasks that own the words add up the counts, and the sums go back to the
@@ -32,11 +31,11 @@ from meterline.llm.repeats import send_by_range
 from meterline.runtime import materialize
 
 BLOCK_BYTES = 24 << 20
-_LESSON_BYTES = 12 << 20
 _ROUNDS = 3
 
 # What a block keeps for itself beside the rows for the owners of its words.
 _SUBWORDS, _SIZES, _TIMES = -1, -2, -3
+_LESSONS = range(-4, -4 - _ROUNDS, -1)  # the subwords of its training texts, by round
 
 _END = mix(np.array([3], np.uint64))
 _SENT = "bucket int, block int, hashes binary"
@@ -85,25 +84,37 @@ class _Words:
     """The words of a block of documents, numbered by hash; `texts` needs a readable one."""
 
     def __init__(self, table: pa.Table, readable: bool = True):
-        self.parts, found = [], [_END]
+        self.places, rows, numbers, found = [], [], [], [_END]
         for row, data, offsets in slices(table["text"], 1 << 20):
             data = LOWER[data]
             starts, ends, words = word_spans(data, offsets, NOT_SPACE)
-            found.append(word_hashes(data, starts, ends))
-            self.parts.append((row, data, starts, ends, words) if readable else (row, None, None, None, words))
-        self.hashes = np.concatenate(found)
-        self.firsts, self.number = distinct(self.hashes)
+            hashes = word_hashes(data, starts, ends)
+            firsts, number = distinct(hashes)
+            found.append(hashes[firsts])
+            rows.append((row, words))
+            numbers.append(number.astype(np.int32))
+            self.places.append((data, starts[firsts], ends[firsts]) if readable else None)
+        hashes = np.concatenate(found)
+        self.firsts, number = distinct(hashes)
+        self.hashes, self.end = hashes[self.firsts], int(number[0])
+        here = np.split(number.astype(np.int32), np.cumsum([len(f) for f in found])[:-1])[1:]
+        self.parts = [(row, words, of[own]) for (row, words), of, own in zip(rows, here, numbers)]
+
+    def tokens(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Some texts at a time: the first one's row, the numbers of all tokens, and where each text's begin."""
+        for row, words, number in self.parts:
+            yield row, np.insert(number, words[1:], self.end), words + np.arange(len(words))
 
     def texts(self) -> list[str]:
         """Each distinct word, in order of number; nothing for the end."""
-        before = np.cumsum([1, *(len(p[2]) for p in self.parts)])
+        before = np.cumsum([1, *(len(starts) for _, starts, _ in self.places)])
         part = np.searchsorted(before, self.firsts, "right") - 1
         out = []
         for i, p in zip(self.firsts.tolist(), part.tolist()):
             if i == 0:
                 out.append("")
                 continue
-            _, data, starts, ends, _ = self.parts[p]
+            data, starts, ends = self.places[p]
             at = i - int(before[p])
             out.append(data[starts[at] : ends[at]].tobytes().decode("utf-8", "replace"))
         return out
@@ -136,45 +147,54 @@ def _total(vectors: DataFrame, rows: int) -> np.ndarray:
     return sum(np.frombuffer(r["vector"], np.float32) for r in vectors.collect())
 
 
-def _lesson(vocabulary: str) -> Callable[[tuple, pa.Table], pa.Table]:
-    """Texts as one row of subwords, each text followed by the end."""
+def _send(vocabulary: str, buckets: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """What a block of documents tells the owners of its words, and the lessons it keeps.
+
+    A lesson holds the subwords of training texts, each followed by the end; every training text is in one.
+    """
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        subwords, out = _subwords(vocabulary), []
-        w = _Words(table)
-        ids, begins = subwords.encode_with_end(w.texts(), int(w.number[0]))
-        sizes, before = np.diff(begins), 1
-        for _, _, starts, _, words in w.parts:
-            own = np.insert(w.number[before : before + len(starts)], words[1:], w.number[0])
-            before += len(starts)
-            out.append(ids[ragged(begins[own], sizes[own])].astype(subwords.type))
-        return pa.table({"ids": pa.array([np.concatenate(out).tobytes()], pa.binary())})
+        w, learn = _Words(table), np.asarray(table["learn"].combine_chunks()).astype(bool)
+        subwords, block = _subwords(vocabulary), key[0].as_py()
+        ids, begins = subwords.encode_with_end(w.texts(), w.end)
+        ids, sizes = ids.astype(subwords.type), np.diff(begins)
+        counts, lessons = np.zeros(len(w.hashes), np.uint64), {lesson: [ids[:0]] for lesson in _LESSONS}
+        for row, own, bounds in w.tokens():
+            text = np.repeat(np.arange(row, row + len(bounds) - 1), np.diff(bounds))
+            own, text = own[learn[text]], text[learn[text]]
+            counts += np.bincount(own, minlength=len(counts)).astype(np.uint64)
+            for turn, lesson in enumerate(_LESSONS):
+                some = own[text % _ROUNDS == turn]
+                lessons[lesson].append(ids[ragged(begins[some], sizes[some])])
+        times = np.bincount(ids, np.repeat(counts, sizes), subwords.end + 1)
+        taught = {lesson: np.concatenate(parts) for lesson, parts in lessons.items()}
+        own_rows = _own_rows(block, {_SUBWORDS: ids, _SIZES: sizes.astype(np.uint32), _TIMES: times.astype(np.float32), **taught})
+        pa.default_memory_pool().release_unused()
+        return pa.concat_tables([send_by_range(block, buckets, w.hashes, counts), own_rows])
 
     return run
 
 
-def _learn(texts: DataFrame, size: int, times: np.ndarray, vocabulary: str) -> AttentionModel:
-    """Fit the attention model to `texts` of about `size` bytes; `times` counts each subword."""
-    sc = texts.sparkSession.sparkContext
-    lessons = max(1, -(-size // _LESSON_BYTES))
-    dealt = texts.groupBy(F.pmod(F.xxhash64("doc_id", "text", F.lit(2)), F.lit(lessons)).alias("lesson"))
-    taught = materialize(dealt.applyInArrow(_lesson(vocabulary), "ids binary"))
+def _learn(sent: DataFrame, blocks: int, times: np.ndarray) -> AttentionModel:
+    """Fit the attention model to the lessons of all blocks; `times` counts each subword."""
+    sc = sent.sparkSession.sparkContext
     kind = np.min_scalar_type(len(times) - 1)
 
-    def each(work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    def each(lessons: list[int], work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for ids in batch["ids"]:
-                    yield _as_row(work(np.frombuffer(ids.as_buffer(), kind).astype(np.int64)))
+                for ids in batch["hashes"]:
+                    if ids.as_buffer().size:
+                        yield _as_row(work(np.frombuffer(ids.as_buffer(), kind).astype(np.int64)))
             pa.default_memory_pool().release_unused()
 
-        return _total(taught.mapInArrow(run, "vector binary"), lessons)
+        return _total(sent.where(F.col("bucket").isin(lessons)).select("hashes").mapInArrow(run, "vector binary"), blocks)
 
     column = columns(times)
-    pairs = each(lambda ids: neighbours(ids, column).reshape(-1))
+    pairs = each(list(_LESSONS), lambda ids: neighbours(ids, column).reshape(-1))
     pairs = np.zeros(len(times), np.float32) if np.ndim(pairs) == 0 else pairs
     model = untrained(times, pairs.reshape(len(times), -1))
-    for turn in range(_ROUNDS):
+    for turn, lesson in enumerate(_LESSONS):
         shared = sc.broadcast(model)
 
         def teach(ids: np.ndarray) -> np.ndarray:
@@ -183,7 +203,7 @@ def _learn(texts: DataFrame, size: int, times: np.ndarray, vocabulary: str) -> A
             table, *rest = own.parameters()
             return np.concatenate([met, (table * met[:, None]).reshape(-1), [len(ids)], *(p.reshape(-1) * float(len(ids)) for p in rest)], dtype=np.float32)
 
-        learnt = each(teach)
+        learnt = each([lesson], teach)
         if np.ndim(learnt):
             _average(model, learnt)
         shared.unpersist()
@@ -232,15 +252,13 @@ def _attention_scores(model: AttentionModel, ids: np.ndarray, begins: np.ndarray
     return np.add.reduceat(logs, ends[:-1]) / np.log(10)
 
 
-def score_texts(docs: DataFrame, learn_from: str, vocabulary: str, learn_share: float = 1 / 16, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: str, vocabulary: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every whole text by models learnt from the rows that meet `learn_from`.
 
     Tokens are the words between ASCII white space, A-Z in lower case, and one end; a null
     text counts as empty and has the end only. `learn_from` is an SQL condition on `docs`;
-    rows where it is null are not learnt from. Words and subwords are counted over all rows that
-    meet it; the attention model is fitted to a `learn_share` of them, chosen by hash, and to
-    more where that is less than one task's worth (12 MB). `vocabulary` is the content of a
-    byte-level tokenizer's JSON file. Every row gives one row.
+    rows where it is null are not learnt from. Both models learn from every row that meets it.
+    `vocabulary` is the content of a byte-level tokenizer's JSON file. Every row gives one row.
 
     Returns doc_id, n_tokens, n_known (tokens met in training), train_tokens, base_score (log10
     probability by counts plus one) and score (log10 probability by the mixture).
@@ -248,25 +266,10 @@ def score_texts(docs: DataFrame, learn_from: str, vocabulary: str, learn_share:
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"))
     held = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
-    size = docs.agg(F.sum(held).alias("bytes"), F.sum(F.when(F.col("learn"), held)).alias("learnt")).first()
-    buckets = max(1, -(-(size["bytes"] or 0) // block_bytes))
+    buckets = max(1, -(-(docs.agg(F.sum(held)).first()[0] or 0) // block_bytes))
     placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets)).cast("int"))
 
-    def send(key: tuple, table: pa.Table) -> pa.Table:
-        w = _Words(table)
-        learn = np.asarray(table["learn"].combine_chunks()).astype(bool)
-        times = [np.array([learn.sum()])]
-        for row, _, _, _, words in w.parts:
-            times.append(np.repeat(learn[row : row + len(words) - 1], np.diff(words)))
-        counts = np.bincount(w.number, np.concatenate(times), len(w.firsts)).astype(np.uint64)
-        subwords, block = _subwords(vocabulary), key[0].as_py()
-        ids, begins = subwords.encode_with_end(w.texts(), int(w.number[0]))
-        sizes = np.diff(begins)
-        times = np.bincount(ids, np.repeat(counts, sizes), subwords.end + 1)
-        own = _own_rows(block, {_SUBWORDS: ids.astype(subwords.type), _SIZES: sizes.astype(np.uint32), _TIMES: times.astype(np.float32)})
-        return pa.concat_tables([send_by_range(block, buckets, w.hashes[w.firsts], counts), own])
-
-    sent = materialize(placed.groupBy("block").applyInArrow(send, _SENT))
+    sent = materialize(placed.groupBy("block").applyInArrow(_send(vocabulary, buckets), _SENT))
     sums = materialize(sent.where("bucket >= 0").groupBy("bucket").applyInArrow(_add_up, _SUMS))
     totals = sums.agg(F.sum("words"), F.sum("total")).first()
     known_words, total = (int(x or 0) for x in totals)
@@ -274,10 +277,7 @@ def score_texts(docs: DataFrame, learn_from: str, vocabulary: str, learn_share:
     times = _total(sent.where(F.col("bucket") == _TIMES).select(F.col("hashes").alias("vector")), buckets)
     if np.ndim(times) == 0:  # no rows at all
         return spark.createDataFrame([], _RESULT)
-    learnt = size["learnt"] or 0
-    share = min(1.0, max(learn_share, _LESSON_BYTES / max(1, learnt)))
-    chosen = docs.where("learn").where(F.pmod(F.xxhash64("doc_id", "text", F.lit(1)), F.lit(1_000_000)) < int(share * 1_000_000))
-    shared = spark.sparkContext.broadcast(_learn(chosen, int(share * learnt), times, vocabulary))
+    shared = spark.sparkContext.broadcast(_learn(sent, buckets, times))
 
     def score(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         model, w = shared.value, _Words(table, readable=False)
@@ -287,13 +287,8 @@ def score_texts(docs: DataFrame, learn_from: str, vocabulary: str, learn_share:
         begins = np.append(0, np.cumsum(read(_SIZES, np.uint32), dtype=np.int64))
         counts = np.concatenate([read(bucket, np.uint64) for bucket in sorted(kept)])
         share = np.log10(counts + 1.0) - np.log10(total + known_words + 1.0)
-        end = int(w.number[0])
-        scored, before = [], 1
-        for *_, words in w.parts:
-            own = w.number[before : before + words[-1]]
-            before += words[-1]
-            own = np.insert(own, words[1:], end)
-            bounds = words + np.arange(len(words))
+        scored = []
+        for _, own, bounds in w.tokens():
             base = share[own]
             mixed = np.logaddexp(base * np.log(10), _attention_scores(model, ids, begins, own, bounds) * np.log(10)) / np.log(10) - np.log10(2)
             scored.append((np.diff(bounds), np.add.reduceat((counts[own] > 0).astype(np.int64), bounds[:-1]), np.add.reduceat(base, bounds[:-1]), np.add.reduceat(mixed, bounds[:-1])))
