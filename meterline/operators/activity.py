@@ -59,7 +59,9 @@ def antenna_handovers(events: DataFrame) -> DataFrame:
     add nothing; events without a user, time or antenna are left out.
     """
     known = F.col("id").isNotNull() & F.col("timestamp").isNotNull() & F.col("antenna_id").isNotNull()
-    moments = events.where(known).select("id", "timestamp", "antenna_id").distinct().withColumn("hour", _hour())
+    # All steps but the last need a user's hour together, so the events are exchanged once for them.
+    by_hour = events.where(known).select("id", "timestamp", "antenna_id", _hour().alias("hour")).repartition("id", "hour")
+    moments = by_hour.distinct()
     place = F.struct("timestamp", "antenna_id")
     in_hour = Window.partitionBy("id", "hour").orderBy("timestamp", "antenna_id")
     within = moments.select("id", F.col("antenna_id").alias("from_antenna"), F.lead("antenna_id").over(in_hour).alias("to_antenna"))

@@ -1,5 +1,7 @@
 """Sessions, handovers, quota crossings and subtotals on made-up events worked out by hand."""
 
+import re
+
 from fixtures import archive_df, as_set, at, users_df
 
 from meterline.operators import activity as A
@@ -75,3 +77,13 @@ def test_empty_tables(spark):
     events, users = archive_df(spark).limit(0), users_df(spark)
     for out in (A.usage_sessions(events), A.antenna_handovers(events), M.quota_crossings(enrich_archive(events, users))):
         assert out.collect() == []
+
+
+def test_handovers_exchange_events_once(spark):
+    moves = A.antenna_handovers(archive_df(spark, [(0, "u1", "X", "A", 1), (9, "u1", "X", "B", 1)]))
+    assert as_set(moves, ["from_antenna", "to_antenna", "moves", "users"]) == {("A", "B", 1, 1)}
+    plan = moves._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan)
+    assert keys and not any("timestamp#" in k for k in keys)
+    # The one exchange of events is planned for both of its uses and made once.
+    assert plan.count("REPARTITION_BY_COL") == 2 and sum("hour#" in k for k in keys) == 2
