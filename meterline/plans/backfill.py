@@ -90,7 +90,8 @@ def run_chunks(archive: DataFrame, users: DataFrame, chunks: list[str], targets:
     batches = set().union(*map(_batches_of, chunks))
     MT.replace_batches(M.windowed_totals(joined, S.HOURLY_FAMILIES, M.HOUR, extra_keys=batch), targets.metrics, batches)
     MT.replace_batches(M.quota_usage(joined, extra_keys=batch), targets.usage, batches)
-    files.overwrite_partitions(rows.select(*S.ARCHIVE_SCHEMA.fieldNames()), targets.history, S.PARTITION_COLUMNS)
+    history = files.by_partition(rows.select(*S.ARCHIVE_SCHEMA.fieldNames()), S.PARTITION_COLUMNS)
+    files.overwrite_partitions(history, targets.history, S.PARTITION_COLUMNS)
 
 
 def publish_violations(spark: SparkSession, targets: HourlyTargets) -> None:

@@ -24,7 +24,8 @@ def store_daily_users(events: DataFrame, path: str, lg_k: int = DISTINCT_LG_K) -
     show that the antenna had traffic; a null antenna is kept like any other.
     """
     days = events.where(F.col("timestamp").isNotNull()).groupBy("antenna_id", utc_date(F.col("timestamp")).alias("day"))
-    files.overwrite_partitions(days.agg(F.hll_sketch_agg("id", lg_k).alias("seen")), path, ["day"])
+    seen = days.agg(F.hll_sketch_agg("id", lg_k).alias("seen"))
+    files.overwrite_partitions(files.by_partition(seen, ["day"]), path, ["day"])
 
 
 def distinct_users_by_span(spark: SparkSession, path: str, days: int = 7) -> DataFrame:

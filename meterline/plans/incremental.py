@@ -61,7 +61,8 @@ def run_incremental(
     to a database. A run that failed is repeated under the same name with the same messages.
     """
     arrived = timely_events(messages).withColumn(RUN_COL, F.lit(run))
-    files.overwrite_partitions(arrived, targets.archive, [*S.PARTITION_COLUMNS, RUN_COL])
+    folders = [*S.PARTITION_COLUMNS, RUN_COL]
+    files.overwrite_partitions(files.by_partition(arrived, folders), targets.archive, folders)
     if not files.path_exists(spark, targets.archive):
         return
     archive = files.read_partitioned(spark, targets.archive, _SCHEMA)

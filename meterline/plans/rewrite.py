@@ -64,13 +64,14 @@ def rewrite_partitions(
         # Nothing is chosen of an unpartitioned table unless some row of it is.
         rows = change(stored.where(_folder(table.partitions).isin(list(chosen))))
         if chosen:
-            files.overwrite_partitions(rows, f"{staging}/rows", list(table.partitions))
+            files.overwrite_partitions(files.by_partition(rows, list(table.partitions)), f"{staging}/rows", list(table.partitions))
         filled = _folders(_staged(spark, table, staging), table.partitions) if chosen else set()
         emptied = [(name,) for name in sorted(chosen - filled)]
         spark.createDataFrame(emptied, "folder string").write.mode("overwrite").parquet(f"{staging}/emptied")
     emptied = [r[0] for r in spark.read.parquet(f"{staging}/emptied").collect()]
     if files.path_exists(spark, f"{staging}/rows"):
         staged = _staged(spark, table, staging)
+        # Staged files hold one partition each, so they are copied without an exchange.
         files.overwrite_partitions(staged, table.path, list(table.partitions))
         clear = lambda name: files.replace_partition(staged.limit(0), table.path, dict(zip(table.partitions, name.split("/"))))
         with ThreadPoolExecutor(8) as pool:
