@@ -80,3 +80,14 @@ def test_only_touched_folders_are_read_in_full(spark, scratch_dir):
     rewrite_partitions(spark, table, f"{scratch_dir}/staging", lambda rows: rows.where("hour = 19"), change)
     filters = plans[0].split("PartitionFilters: [", 1)[1]
     assert filters.startswith("(concat_ws(/") or filters.startswith("concat_ws(/")
+
+
+def test_staged_partitions_are_copied_without_another_exchange(spark, scratch_dir, monkeypatch):
+    path = f"{scratch_dir}/archive"
+    files.append_partitioned(archive_df(spark, [(s, "u1", "A", "X", 1) for s in (0, 1, 3600)]), path, S.PARTITION_COLUMNS)
+    exchanged, by_partition = [], files.by_partition
+    monkeypatch.setattr(files, "by_partition", lambda df, cols: exchanged.append(cols) or by_partition(df, cols))
+    table = StoredTable(path, S.ARCHIVE_SCHEMA, tuple(S.PARTITION_COLUMNS))
+    rewrite_partitions(spark, table, f"{scratch_dir}/staging", lambda rows: rows, lambda rows: rows.where("timestamp > TIMESTAMP_SECONDS(0)"))
+    assert len(exchanged) == 1
+    assert table.read(spark).count() == table.read(spark).distinct().count()
