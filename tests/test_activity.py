@@ -80,10 +80,10 @@ def test_empty_tables(spark):
 
 
 def test_handovers_exchange_events_once(spark):
-    moves = A.antenna_handovers(archive_df(spark, [(0, "u1", "X", "A", 1), (9, "u1", "X", "B", 1)]))
-    assert as_set(moves, ["from_antenna", "to_antenna", "moves", "users"]) == {("A", "B", 1, 1)}
+    moves = A.antenna_handovers(archive_df(spark, [(0, "u1", "A", "X", 1), (9, "u1", "B", "X", 1)]))
     plan = moves._jdf.queryExecution().executedPlan().toString()
     keys = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan)
     assert keys and not any("timestamp#" in k for k in keys)
     # The one exchange of events is planned for both of its uses and made once.
     assert plan.count("REPARTITION_BY_COL") == 2 and sum("hour#" in k for k in keys) == 2
+    assert as_set(moves, ["from_antenna", "to_antenna", "moves", "users"]) == {("A", "B", 1, 1)}
