@@ -24,11 +24,14 @@ from meterline import schemas as S
 from meterline.operators import events as E
 from meterline.operators import metrics as M
 from meterline.plans.hourly import HourlyTargets
+from meterline.runtime import materialize
 from meterline.sinks import files
 from meterline.sinks import metric_tables as MT
 
 UNFILED = "unfiled"
 _PROGRESS_SCHEMA = "chunk STRING"
+# Every chunk's job joins the users anew, so a table beyond this size isn't sent to all tasks each time.
+_SENT_USERS_BYTES = 32 << 20
 
 
 def _unfiled() -> F.Column:
@@ -78,9 +81,10 @@ def _batches_of(chunk: str) -> set[str]:
 def run_chunks(archive: DataFrame, users: DataFrame, chunks: list[str], targets: HourlyTargets) -> None:
     """Publish metrics, usage and history for every filed hour of some chunks.
 
-    `users` is the join side from `events.prepare_users`. Each of the three tables reads the
-    chunks' rows anew: from a partitioned archive that is a few folders and a few columns,
-    where keeping whole days in memory would spill.
+    `users` is the join side from `events.prepare_users`. Metrics and usage come from one join
+    and one aggregation, as an email's usage is its metric. The history reads the chunks' rows
+    anew: from a partitioned archive that is a few folders, where keeping whole days in memory
+    would spill.
     """
     keep = reduce(lambda a, b: a | b, [_chunk_filter(c) for c in chunks])
     rows = archive.where(keep).withColumn(MT.BATCH_COL, _batch_of_row())
@@ -88,8 +92,10 @@ def run_chunks(archive: DataFrame, users: DataFrame, chunks: list[str], targets:
     # The batch is a grouping key too, so each filed hour's run publishes its own rows.
     batch = (MT.BATCH_COL,)
     batches = set().union(*map(_batches_of, chunks))
-    MT.replace_batches(M.windowed_totals(joined, S.HOURLY_FAMILIES, M.HOUR, extra_keys=batch), targets.metrics, batches)
-    MT.replace_batches(M.quota_usage(joined, extra_keys=batch), targets.usage, batches)
+    totals = materialize(M.windowed_totals(joined, S.HOURLY_FAMILIES, M.HOUR, extra_keys=batch, largest=("quota",)))
+    MT.replace_batches(totals.drop("quota"), targets.metrics, batches, kept=True)
+    usage = totals.where(F.col("type") == S.MAIL_TOTAL).select(F.col("id").alias("email"), F.col("value").alias("usage"), "quota", "timestamp", *batch)
+    MT.replace_batches(usage, targets.usage, batches, kept=True)
     history = files.by_partition(rows.select(*S.ARCHIVE_SCHEMA.fieldNames()), S.PARTITION_COLUMNS)
     files.overwrite_partitions(history, targets.history, S.PARTITION_COLUMNS)
 
@@ -131,7 +137,7 @@ def run_backfill(
     todo = [c for c in archive_chunks(archive) if c not in done]
     if max_chunks is not None:
         todo = todo[:max_chunks]
-    users = E.prepare_users(users)
+    users = E.prepare_users(users, broadcast_max_bytes=_SENT_USERS_BYTES)
     step = max(1, chunks_per_job)
     groups = [todo[i : i + step] for i in range(0, len(todo), step)]
 

@@ -75,6 +75,30 @@ def test_backfill_resumes_without_repeating_chunks(spark, sf001, scratch_dir):
     assert dup == 0
 
 
+def test_backfill_joins_users_once_for_metrics_and_usage(spark, sf001, scratch_dir, monkeypatch):
+    archive, users = _tables(spark, sf001)
+    kept, keep = [], MT.materialize
+    for module in (B, MT):
+        monkeypatch.setattr(module, "materialize", lambda df: kept.append(df) or keep(df), raising=False)
+    t = _targets(scratch_dir)
+    B.run_chunks(archive, B.E.prepare_users(users), ["2026-03-04"], t)
+    assert len(kept) == 1
+    joined = enrich_archive(archive.where("year = 2026 AND month = 3 AND day = 4 AND hour IS NOT NULL"), users)
+    filed = MT.read_table(spark, t.usage, S.OVERAGE_SCHEMA).groupBy("email", "timestamp").agg(F.sum("usage").alias("usage"), F.max("quota").alias("quota"))
+    assert _rows(filed.select("email", "usage", "quota", "timestamp")) == _rows(M.quota_usage(joined))
+
+
+def test_backfill_sends_only_small_user_tables_to_all_tasks(spark, sf001, scratch_dir, monkeypatch):
+    archive, users = _tables(spark, sf001)
+    plans = []
+    monkeypatch.setattr(B, "run_chunks", lambda _, side, *rest: plans.append(side._jdf.queryExecution().logical().toString()))
+    monkeypatch.setattr(B, "publish_violations", lambda *_: None)
+    for run, most in enumerate((1 << 20, 1)):
+        monkeypatch.setattr(B, "_SENT_USERS_BYTES", most, raising=False)
+        B.run_backfill(spark, archive, users, _targets(scratch_dir), f"{scratch_dir}/progress-{run}", max_chunks=1)
+    assert ["broadcast" in plan for plan in plans] == [True, False]
+
+
 def test_dimension_load_accepts_unique_ids_once_and_reports_rejects(spark, scratch_dir):
     # Made-up users: u1 repeated exactly, u2 repeated with another quota, a null id.
     users = users_df(spark, [("u1", "a", "a@x", 1), ("u1", "a", "a@x", 1), ("u2", "b", "b@x", 1),
