@@ -47,7 +47,8 @@ def erase_users(spark: SparkSession, requests: DataFrame, targets: ErasureTarget
     If a run is interrupted, call again with the same `staging` to finish it. Emails are
     found before the user table changes, and kept there.
     """
-    erased = broadcast_if_small(materialize(requests.where("id IS NOT NULL").select(_plain(F.col("id")).alias("erased_id")).distinct()))
+    erased_ids = materialize(requests.where("id IS NOT NULL").select(_plain(F.col("id")).alias("erased_id")).distinct())
+    erased = broadcast_if_small(erased_ids)
     of_erased = lambda rows, how: rows.join(erased, _plain(rows["id"]) == erased["erased_id"], how)
     users = StoredTable(targets.users, S.USER_SCHEMA)
 
@@ -56,7 +57,8 @@ def erase_users(spark: SparkSession, requests: DataFrame, targets: ErasureTarget
         stored = users.read(spark)
         theirs, others = (of_erased(stored, how).where("email IS NOT NULL").select("email") for how in ("left_semi", "left_anti"))
         theirs.distinct().join(others, "email", "left_anti").write.mode("overwrite").parquet(emails_path)
-    emails = broadcast_if_small(spark.read.schema("email string").parquet(emails_path).withColumnRenamed("email", "erased_email"))
+    erased_emails = spark.read.schema("email string").parquet(emails_path).withColumnRenamed("email", "erased_email")
+    emails = broadcast_if_small(erased_emails)
 
     def with_email(column: str, kind: Column):
         matches = lambda rows: (rows[column] == emails["erased_email"]) & kind
@@ -70,5 +72,7 @@ def erase_users(spark: SparkSession, requests: DataFrame, targets: ErasureTarget
         "overages": (_by_batch(targets.overages, S.OVERAGE_SCHEMA), with_email("email", F.lit(True))),
         "users": (users, with_id),
     }
+    # Lists that are sent to all tasks leave the stored rows where they are; longer ones are joined by an exchange.
+    in_place = erased is not erased_ids and emails is not erased_emails
     for name, (table, (touched, change)) in steps.items():
-        rewrite_partitions(spark, table, f"{staging}/{name}", touched, change)
+        rewrite_partitions(spark, table, f"{staging}/{name}", touched, change, in_place)

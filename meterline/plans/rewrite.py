@@ -49,12 +49,16 @@ def rewrite_partitions(
     staging: str,
     touched: Callable[[DataFrame], DataFrame],
     change: Callable[[DataFrame], DataFrame],
+    in_place: bool = False,
 ) -> None:
     """Replace the partitions of the rows that `touched` returns by what `change` makes of them.
 
     `touched` gets the whole table and returns rows with at least the partition columns;
     `change` gets all rows of those partitions and returns only rows that belong there. A
     finished run isn't applied again; a new run takes a new staging folder.
+
+    `in_place` says that `change` leaves every row in its partition and in the task that read it.
+    Stored files hold one partition each, so their rows are then written without an exchange.
     """
     if files.path_exists(spark, f"{staging}/finished/_SUCCESS"):
         return
@@ -64,7 +68,8 @@ def rewrite_partitions(
         # Nothing is chosen of an unpartitioned table unless some row of it is.
         rows = change(stored.where(_folder(table.partitions).isin(list(chosen))))
         if chosen:
-            files.overwrite_partitions(files.by_partition(rows, list(table.partitions)), f"{staging}/rows", list(table.partitions))
+            rows = rows if in_place else files.by_partition(rows, list(table.partitions))
+            files.overwrite_partitions(rows, f"{staging}/rows", list(table.partitions))
         filled = _folders(_staged(spark, table, staging), table.partitions) if chosen else set()
         emptied = [(name,) for name in sorted(chosen - filled)]
         spark.createDataFrame(emptied, "folder string").write.mode("overwrite").parquet(f"{staging}/emptied")

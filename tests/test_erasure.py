@@ -91,3 +91,17 @@ def test_staged_partitions_are_copied_without_another_exchange(spark, scratch_di
     rewrite_partitions(spark, table, f"{scratch_dir}/staging", lambda rows: rows, lambda rows: rows.where("timestamp > TIMESTAMP_SECONDS(0)"))
     assert len(exchanged) == 1
     assert table.read(spark).count() == table.read(spark).distinct().count()
+
+
+def test_erasure_exchanges_no_stored_rows(spark, scratch_dir, monkeypatch):
+    targets = ErasureTargets(*(f"{scratch_dir}/{t}" for t in ("archive", "users", "metrics", "overages")))
+    files.append_partitioned(archive_df(spark, [(s, u, "A", "X", s) for s in (0, 1, H) for u in ("u1", "u2")]), targets.archive, S.PARTITION_COLUMNS)
+    users_df(spark, [("u1", "One", "one@example.com", 1), ("u2", "Two", "two@example.com", 1)]).write.parquet(targets.users)
+    MT.seed_from_published(spark.createDataFrame([(at(0), "one@example.com", 1, MAIL), (at(0), "two@example.com", 1, MAIL)], S.METRIC_SCHEMA), targets.metrics)
+    MT.seed_from_published(spark.createDataFrame([("one@example.com", 2, 1, at(0))], S.OVERAGE_SCHEMA), targets.overages)
+    exchanged, by_partition = [], files.by_partition
+    monkeypatch.setattr(files, "by_partition", lambda df, cols: exchanged.append(cols) or by_partition(df, cols))
+    erase_users(spark, spark.createDataFrame([("u1",)], "id string"), targets, f"{scratch_dir}/staging")
+    assert exchanged == []
+    assert as_set(files.read_history(spark, targets.archive), ["id", "bytes"]) == {("u2", 0), ("u2", 1), ("u2", H)}
+    assert as_set(MT.read_metrics(spark, targets.metrics), ["id"]) == {("two@example.com",)}
