@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -202,11 +201,6 @@ def _segments(text: str) -> list[str]:
     return [first, *[" " + s for s in rest]]
 
 
-@lru_cache(maxsize=2)
-def _load(description: str) -> BytePairs:
-    return BytePairs(description)
-
-
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about BATCH_BYTES of text."""
     for batch in batches:
@@ -227,7 +221,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _load(shared.value)
+        # Loaded anew by each task: the worker process lives on, and would keep it while serving other work.
+        pairs = BytePairs(shared.value)
         try:
             for batch in _batches(batches):
                 ids = pairs.encode(as_one(batch["text"]).to_pylist())
@@ -238,8 +233,6 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
                     ["doc_id", "n_tokens", "ids", "decoded"],
                 )
         finally:
-            # The worker process lives on and may serve other work next.
-            pairs.segments.clear()
             pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded string")

@@ -1,9 +1,11 @@
 """Byte-pair encoding against the tokenizers library, and the round trip."""
 
+import gc
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -34,3 +36,15 @@ def test_same_ids_and_texts_as_the_library(spark, vocabulary):
 
 def test_empty_table(spark, vocabulary):
     assert encode_and_decode(spark.createDataFrame([], "doc_id long, text string"), vocabulary).collect() == []
+
+
+def test_workers_keep_no_vocabulary_after_their_task(spark, vocabulary):
+    encode_and_decode(spark.createDataFrame([(1, "some words")], "doc_id long, text string").coalesce(1), vocabulary).collect()
+
+    def left_over(batches):
+        for _ in batches:
+            found = sum(type(x).__name__ == "BytePairs" for x in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([found])], ["found"])
+
+    tasks = 2 * spark.sparkContext.defaultParallelism  # enough to meet every worker process
+    assert {r.found for r in spark.range(0, tasks, 1, tasks).mapInArrow(left_over, "found long").collect()} == {0}
