@@ -21,6 +21,7 @@ _PARTS = np.cumsum([_HEAD, _HEAD, _SIZE])
 _WIDTH = 2 * _HEAD + 2 * _SIZE
 _BLOCKS = 128
 _NEIGHBOURS = 64
+_PIECE = 1 << 18  # subwords that are laid out or counted at a time
 
 # Causal: position i of a block sees the 16 positions that end with itself.
 _seen = np.arange(2 * SPAN)[None, :] - np.arange(SPAN)[:, None]
@@ -39,9 +40,9 @@ def in_blocks(ids: np.ndarray, offsets: np.ndarray, start: int) -> tuple[np.ndar
     at = np.cumsum(blocks) - blocks
     first[at[blocks > 0]] = True
     place = ragged(at * SPAN, sizes)
-    targets = np.full(len(first) * SPAN, -1, np.int64)
+    targets = np.full(len(first) * SPAN, -1, np.int32)
     targets[place] = ids
-    inputs = np.full(len(targets) + 1, start, np.int64)
+    inputs = np.full(len(targets) + 1, start, ids.dtype)
     inputs[1:][place] = ids
     inputs = inputs[:-1]
     inputs[at[blocks > 0] * SPAN] = start
@@ -104,7 +105,10 @@ def columns(times: np.ndarray) -> np.ndarray:
 
 def neighbours(ids: np.ndarray, column: np.ndarray) -> np.ndarray:
     """How often each subword follows each column."""
-    pairs = np.bincount(ids[1:] * _NEIGHBOURS + column[ids[:-1]], minlength=len(column) * _NEIGHBOURS)
+    pairs = np.zeros(len(column) * _NEIGHBOURS, np.int32)
+    for at in range(0, len(ids) - 1, 4 * _PIECE):
+        some = ids[at : at + 4 * _PIECE + 1]
+        pairs += np.bincount(some[1:].astype(np.int64) * _NEIGHBOURS + column[some[:-1]], minlength=len(pairs)).astype(np.int32)
     return pairs.astype(np.float32).reshape(-1, _NEIGHBOURS)
 
 
@@ -150,7 +154,10 @@ def fit(model: AttentionModel, ids: np.ndarray, rounds: int = 1, turn: int = 0,
     """
     end = len(model.share) - 1
     offsets = np.append(0, np.flatnonzero(ids == end) + 1)
-    inputs, targets, first = in_blocks(ids, offsets, end)
+    cuts = np.unique(np.append(np.searchsorted(offsets, np.arange(0, len(ids), _PIECE)), len(offsets) - 1))
+    parts = [in_blocks(ids[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], end) for a, b in zip(cuts, cuts[1:])]
+    inputs, targets, first = (np.concatenate(part) for part in zip(*parts))
+    del parts
     met = np.zeros(len(model.share), np.float32)
     random = np.random.default_rng(7)
     starts = np.arange(0, len(inputs), batch)
@@ -183,7 +190,9 @@ def fit(model: AttentionModel, ids: np.ndarray, rounds: int = 1, turn: int = 0,
         # What a block learns about the one before it.
         rows[:-1, :, _HEAD : _PARTS[2]] += np.concatenate((to_keys[1:, :SPAN], to_values[1:, :SPAN]), axis=2)
         by_id = np.argsort(x.reshape(-1), kind="stable")
-        used, begin = np.unique(x.reshape(-1)[by_id], return_index=True)
+        ordered = x.reshape(-1)[by_id]
+        begin = np.append(0, np.flatnonzero(ordered[1:] != ordered[:-1]) + 1)
+        used = ordered[begin]
         table = np.add.reduceat(rows.reshape(-1, _WIDTH)[by_id], begin)
         met[used] += np.diff(np.append(begin, len(by_id)))
         now = rate * min(1, step / 50) * (1 - (turn + step / (len(order) + 1)) / rounds)

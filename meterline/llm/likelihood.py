@@ -66,9 +66,11 @@ class Subwords:
             ids, begins = np.array([i for e in each for i in e], np.int64), np.cumsum([0, *map(len, each)])[:-1]
         return ids, np.append(begins, len(ids))
 
-    def encode_with_end(self, words: list[str], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """As `encode`, where word number `end` is the end of a text: one subword of its own."""
-        ids, begins = self.encode(words[:end] + words[end + 1 :])
+    def encode_with_end(self, words: Iterator[list[str]], end: int) -> tuple[np.ndarray, np.ndarray]:
+        """As `encode`, some words at a time; number `end` is a text's end, a subword of its own that `words` leaves out."""
+        parts = [(ids.astype(self.type), np.diff(begins)) for ids, begins in map(self.encode, words)]
+        ids, sizes = (np.concatenate(part) for part in zip(*parts))
+        begins = np.append(0, np.cumsum(sizes))
         at = int(begins[end])
         ids, begins = np.insert(ids, at, self.end), np.insert(begins, end, at)
         begins[end + 1 :] += 1
@@ -93,35 +95,38 @@ class _Words:
             found.append(hashes[firsts])
             rows.append((row, words))
             numbers.append(number.astype(np.int32))
-            self.places.append((data, starts[firsts], ends[firsts]) if readable else None)
+            if readable:
+                starts, sizes = starts[firsts], ends[firsts] - starts[firsts]
+                self.places.append((data[ragged(starts, sizes)], np.append(0, np.cumsum(sizes))))
         hashes = np.concatenate(found)
         self.firsts, number = distinct(hashes)
         self.hashes, self.end = hashes[self.firsts], int(number[0])
         here = np.split(number.astype(np.int32), np.cumsum([len(f) for f in found])[:-1])[1:]
-        self.parts = [(row, words, of[own]) for (row, words), of, own in zip(rows, here, numbers)]
+        for part, of in enumerate(here):
+            numbers[part] = of[numbers[part]]
+        self.parts = [(row, words, own) for (row, words), own in zip(rows, numbers)]
 
     def tokens(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Some texts at a time: the first one's row, the numbers of all tokens, and where each text's begin."""
         for row, words, number in self.parts:
             yield row, np.insert(number, words[1:], self.end), words + np.arange(len(words))
 
-    def texts(self) -> list[str]:
-        """Each distinct word, in order of number; nothing for the end."""
-        before = np.cumsum([1, *(len(starts) for _, starts, _ in self.places)])
-        part = np.searchsorted(before, self.firsts, "right") - 1
-        out = []
-        for i, p in zip(self.firsts.tolist(), part.tolist()):
-            if i == 0:
-                out.append("")
-                continue
-            data, starts, ends = self.places[p]
-            at = i - int(before[p])
-            out.append(data[starts[at] : ends[at]].tobytes().decode("utf-8", "replace"))
-        return out
+    def texts(self, most: int = 1 << 16) -> Iterator[list[str]]:
+        """Each distinct word but the end, in order of number, about `most` at a time."""
+        before = np.cumsum([1, *(len(bounds) - 1 for _, bounds in self.places)])
+        for first in range(0, len(self.firsts), most):
+            some = self.firsts[first : first + most]
+            out = []
+            for i, p in zip(some.tolist(), (np.searchsorted(before, some, "right") - 1).tolist()):
+                if i:
+                    data, bounds = self.places[p]
+                    at = i - int(before[p])
+                    out.append(data[bounds[at] : bounds[at + 1]].tobytes().decode("utf-8", "replace"))
+            yield out
 
 
 def _own_rows(block: int, kept: dict[int, np.ndarray]) -> pa.Table:
-    return pa.table({"bucket": pa.array(list(kept), pa.int32()), "block": pa.array([block] * len(kept), pa.int32()), "hashes": pa.array([x.tobytes() for x in kept.values()], pa.binary())})
+    return pa.table({"bucket": pa.array(list(kept), pa.int32()), "block": pa.array([block] * len(kept), pa.int32()), "hashes": pa.array([x.data for x in kept.values()], pa.binary())})
 
 
 def _as_row(vector: np.ndarray) -> pa.RecordBatch:
@@ -157,7 +162,7 @@ def _send(vocabulary: str, buckets: int) -> Callable[[tuple, pa.Table], pa.Table
         w, learn = _Words(table), np.asarray(table["learn"].combine_chunks()).astype(bool)
         subwords, block = _subwords(vocabulary), key[0].as_py()
         ids, begins = subwords.encode_with_end(w.texts(), w.end)
-        ids, sizes = ids.astype(subwords.type), np.diff(begins)
+        sizes, w.places = np.diff(begins), []
         counts, lessons = np.zeros(len(w.hashes), np.uint64), {lesson: [ids[:0]] for lesson in _LESSONS}
         for row, own, bounds in w.tokens():
             text = np.repeat(np.arange(row, row + len(bounds) - 1), np.diff(bounds))
@@ -167,7 +172,7 @@ def _send(vocabulary: str, buckets: int) -> Callable[[tuple, pa.Table], pa.Table
                 some = own[text % _ROUNDS == turn]
                 lessons[lesson].append(ids[ragged(begins[some], sizes[some])])
         times = np.bincount(ids, np.repeat(counts, sizes), subwords.end + 1)
-        taught = {lesson: np.concatenate(parts) for lesson, parts in lessons.items()}
+        taught = {lesson: np.concatenate(lessons.pop(lesson)) for lesson in _LESSONS}
         own_rows = _own_rows(block, {_SUBWORDS: ids, _SIZES: sizes.astype(np.uint32), _TIMES: times.astype(np.float32), **taught})
         pa.default_memory_pool().release_unused()
         return pa.concat_tables([send_by_range(block, buckets, w.hashes, counts), own_rows])
@@ -185,7 +190,7 @@ def _learn(sent: DataFrame, blocks: int, times: np.ndarray) -> AttentionModel:
             for batch in batches:
                 for ids in batch["hashes"]:
                     if ids.as_buffer().size:
-                        yield _as_row(work(np.frombuffer(ids.as_buffer(), kind).astype(np.int64)))
+                        yield _as_row(work(np.frombuffer(ids.as_buffer(), kind)))
             pa.default_memory_pool().release_unused()
 
         return _total(sent.where(F.col("bucket").isin(lessons)).select("hashes").mapInArrow(run, "vector binary"), blocks)
