@@ -19,7 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from meterline.llm.packed import as_one, ragged
+from meterline.llm.packed import as_one, ragged, release_memory
 
 # The word split of byte-level vocabularies: contractions, then letters, digits or signs with
 # one leading space, then white space.
@@ -27,7 +27,8 @@ WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}
 
 # Words and segments remembered from batch to batch, at most.
 MOST_KEPT = 400_000
-BATCH_BYTES = 4 << 20
+# A batch's texts are all cut into strings at once, which take about twelve times their room.
+BATCH_BYTES = 2 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -49,14 +50,16 @@ class BytePairs:
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.ranks = {(to_bytes(a), to_bytes(b)): r for r, (a, b) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in d["added_tokens"]}
-        self.tokens = {i: t for t, i in self.ids.items()}
-        self.packed = {i: i.to_bytes(4, "little") for i in self.tokens}
-        self.lengths = {i: len(t) for i, t in self.tokens.items()}
+        self.tokens = [b""] * (max(self.ids.values()) + 1)
+        for token, number in self.ids.items():
+            self.tokens[number] = token
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.tokens))]
+        self.lengths = [len(t) for t in self.tokens]
         self._build_endings()
         self.split_words = regex.compile(WORD).findall
         names = sorted(self.special, key=len, reverse=True)
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, names)) + ")").split if names else lambda text: [text]
-        pieces = self.tokens | {i: t.encode() for t, i in self.special.items()}
+        pieces = dict(enumerate(self.tokens)) | {i: t.encode() for t, i in self.special.items()}
         pieces = [pieces.get(i, b"") for i in range(max(pieces) + 1)]
         self.sizes = np.array([len(p) for p in pieces], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -222,7 +225,9 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Loaded anew by each task: the worker process lives on, and would keep it while serving other work.
+        release_memory()
         pairs = BytePairs(shared.value)
+        release_memory()
         try:
             for batch in _batches(batches):
                 ids = pairs.encode(as_one(batch["text"]).to_pylist())
@@ -233,6 +238,6 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
                     ["doc_id", "n_tokens", "ids", "decoded"],
                 )
         finally:
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids binary, decoded string")

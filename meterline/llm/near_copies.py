@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.components import components
-from meterline.llm.packed import LOWER, NOT_SPACE, SpanHashes, mix, slices, word_hashes, word_spans
+from meterline.llm.packed import LOWER, NOT_SPACE, SpanHashes, mix, release_memory, slices, word_hashes, word_spans
 from meterline.runtime import new_work_dir
 
 _CHUNK = 4
@@ -70,6 +70,7 @@ def _least_members(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
 
 def _features(length: int, chunks: int, percent: int, every_link: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         pack = zstandard.ZstdCompressor(level=5).compress
         for batch in batches:
             for row, data, offsets in slices(batch["text"]):
@@ -176,6 +177,7 @@ def _links(length: int, percent: int):
         return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         bucket, rows, found = None, [], []
 
         def flush() -> pa.RecordBatch:

@@ -10,6 +10,7 @@ hash of any span takes three operations, whatever its length.
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -80,6 +81,14 @@ class SpanHashes:
         return (self._sums[length:] - self._sums[:n]) * self._down[:n] if n > 0 else np.zeros(0, np.uint64)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker process lives on after its task and would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.pythonapi, "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
 def as_one(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     """A text column as one array with 64-bit offsets; null texts become empty."""
     column = column.cast(pa.large_string()).fill_null("")

@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.packed import LOWER, distinct, ragged, slices, word_hashes, word_spans
+from meterline.llm.packed import LOWER, distinct, ragged, release_memory, slices, word_hashes, word_spans
 from meterline.runtime import new_work_dir
 
 SHARD_BYTES = 4 << 20
@@ -42,6 +42,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    release_memory()
     for batch in batches:
         for row, data, offsets in slices(batch["text"], SHARD_BYTES):
             words, begin = _words(data, offsets)
@@ -185,6 +186,7 @@ def find_passages(index: DataFrame, benchmark: DataFrame, length: int = 10, reac
         shared = spark.sparkContext.broadcast(Passages.of([tuple(r) for r in own.collect()], length))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            release_memory()
             p = shared.value
             for batch in batches:
                 # One shard at a time: together they are as large as the texts.

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from meterline.llm.byte_pairs import encode_and_decode
+from meterline.llm.byte_pairs import _batches, encode_and_decode
+from meterline.llm.packed import release_memory
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +49,21 @@ def test_workers_keep_no_vocabulary_after_their_task(spark, vocabulary):
 
     tasks = 2 * spark.sparkContext.defaultParallelism  # enough to meet every worker process
     assert {r.found for r in spark.range(0, tasks, 1, tasks).mapInArrow(left_over, "found long").collect()} == {0}
+
+
+def test_texts_are_encoded_a_few_megabytes_at_a_time():
+    texts = pa.RecordBatch.from_arrays([pa.array(["some words " * 100] * 8_000)], ["text"])
+    parts = list(_batches(iter([texts])))
+    assert sum(p.num_rows for p in parts) == 8_000 and max(p.nbytes for p in parts) < 2.2e6
+
+
+def test_freed_memory_goes_back_to_the_system():
+    def held():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * 4096
+
+    blocks = [bytes(2_000) for _ in range(50_000)]
+    del blocks[:-1]  # the last one keeps what lies before it from being cut off
+    before = held()
+    release_memory()
+    assert before - held() > 50e6
