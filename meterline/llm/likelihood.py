@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.attention import AttentionModel, columns, fit, in_blocks, neighbours, untrained
 from meterline.llm.byte_pairs import WORD, byte_letters
-from meterline.llm.packed import LOWER, NOT_SPACE, distinct, mix, ragged, slices, word_hashes, word_spans
+from meterline.llm.packed import LOWER, NOT_SPACE, distinct, mix, ragged, release_memory, slices, word_hashes, word_spans
 from meterline.llm.repeats import send_by_range
 from meterline.runtime import materialize
 
@@ -133,22 +133,34 @@ def _as_row(vector: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([vector.astype(np.float32).tobytes()], pa.binary())], ["vector"])
 
 
-def _sum_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = None
-    for batch in batches:
-        for vector in batch["vector"]:
-            values = np.frombuffer(vector.as_buffer(), np.float32)
-            total = values.astype(np.float64) if total is None else np.add(total, values, out=total)
-    if total is not None:
-        yield _as_row(total)
+def _floats(value: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(value, np.float32)
 
 
-def _total(vectors: DataFrame, rows: int) -> np.ndarray:
-    """The sum of about `rows` long vectors, of which no task holds more than a few."""
-    vectors = vectors.mapInArrow(_sum_vectors, "vector binary")
+def _sum_of(work: Callable[[pa.Buffer], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds up the vectors that `work` makes of a task's values, in the process that makes them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for value in batch.column(0):
+                if value.as_buffer().size:
+                    vector = work(value.as_buffer())
+                    total = vector.astype(np.float64) if total is None else np.add(total, vector, out=total)
+        if total is not None:
+            yield _as_row(total)
+        total = vector = value = batch = None
+        release_memory()
+
+    return run
+
+
+def _total(values: DataFrame, rows: int, work: Callable[[pa.Buffer], np.ndarray] = _floats) -> np.ndarray:
+    """The sum of the long vectors that `work` makes of about `rows` values, of which no task holds more than a few."""
+    vectors = values.mapInArrow(_sum_of(work), "vector binary")
     while rows > 1:
         rows = -(-rows // 8)
-        vectors = vectors.repartition(rows).mapInArrow(_sum_vectors, "vector binary")
+        vectors = vectors.repartition(rows).mapInArrow(_sum_of(_floats), "vector binary")
     return sum(np.frombuffer(r["vector"], np.float32) for r in vectors.collect())
 
 
@@ -174,7 +186,7 @@ def _send(vocabulary: str, buckets: int) -> Callable[[tuple, pa.Table], pa.Table
         times = np.bincount(ids, np.repeat(counts, sizes), subwords.end + 1)
         taught = {lesson: np.concatenate(lessons.pop(lesson)) for lesson in _LESSONS}
         own_rows = _own_rows(block, {_SUBWORDS: ids, _SIZES: sizes.astype(np.uint32), _TIMES: times.astype(np.float32), **taught})
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.concat_tables([send_by_range(block, buckets, w.hashes, counts), own_rows])
 
     return run
@@ -186,14 +198,7 @@ def _learn(sent: DataFrame, blocks: int, times: np.ndarray) -> AttentionModel:
     kind = np.min_scalar_type(len(times) - 1)
 
     def each(lessons: list[int], work: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for ids in batch["hashes"]:
-                    if ids.as_buffer().size:
-                        yield _as_row(work(np.frombuffer(ids.as_buffer(), kind)))
-            pa.default_memory_pool().release_unused()
-
-        return _total(sent.where(F.col("bucket").isin(lessons)).select("hashes").mapInArrow(run, "vector binary"), blocks)
+        return _total(sent.where(F.col("bucket").isin(lessons)).select("hashes"), blocks, lambda ids: work(np.frombuffer(ids, kind)))
 
     column = columns(times)
     pairs = each(list(_LESSONS), lambda ids: neighbours(ids, column).reshape(-1))
@@ -229,6 +234,7 @@ def _average(model: AttentionModel, learnt: np.ndarray) -> None:
 
 
 def _add_up(key: tuple, table: pa.Table) -> pa.Table:
+    release_memory()
     sent = [np.frombuffer(h.as_buffer(), np.uint64).reshape(2, -1) for h in table["hashes"]]
     words, number = np.unique(np.concatenate([s[0] for s in sent]), return_inverse=True)
     sums = np.zeros(len(words), np.uint64)
@@ -279,7 +285,7 @@ def score_texts(docs: DataFrame, learn_from: str, vocabulary: str, block_bytes:
     totals = sums.agg(F.sum("words"), F.sum("total")).first()
     known_words, total = (int(x or 0) for x in totals)
 
-    times = _total(sent.where(F.col("bucket") == _TIMES).select(F.col("hashes").alias("vector")), buckets)
+    times = _total(sent.where(F.col("bucket") == _TIMES).select("hashes"), buckets)
     if np.ndim(times) == 0:  # no rows at all
         return spark.createDataFrame([], _RESULT)
     shared = spark.sparkContext.broadcast(_learn(sent, buckets, times))
@@ -298,7 +304,7 @@ def score_texts(docs: DataFrame, learn_from: str, vocabulary: str, block_bytes:
             mixed = np.logaddexp(base * np.log(10), _attention_scores(model, ids, begins, own, bounds) * np.log(10)) / np.log(10) - np.log10(2)
             scored.append((np.diff(bounds), np.add.reduceat((counts[own] > 0).astype(np.int64), bounds[:-1]), np.add.reduceat(base, bounds[:-1]), np.add.reduceat(mixed, bounds[:-1])))
         joined = [np.concatenate(c) for c in zip(*scored)]
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.table(dict(zip(("doc_id", "n_tokens", "n_known", "base_score", "score"), [table["doc_id"], *map(pa.array, joined)])))
 
     own = sent.where(F.col("bucket").isin(_SUBWORDS, _SIZES)).select("block", "bucket", F.col("hashes").alias("sums"))
