hourly_backfill_job: the archive is read once for the history, not for every day

Symptom: A backfill scanned the archive twice for every day, for metrics and for history, so an archive in flat files cost more reading with each day it held.
Evidence: On 3.5 million events of a week, the event log showed 16 scans of the archive files besides the listing of days; the job read 36.8 million rows in 137 stages.
Fix: The history of all unfinished days is written first, in one pass; each day's metrics are then computed from its own folders of that history.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1205 -> 1000 s, shuffle 4.49 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.22 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4896 -> 4462 s, shuffle 45.16 -> 45.70 GB, spill 1.14 -> 1.23 GB, read 27.39 -> 14.55 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 1041 -> 1041 MB; with hot keys, at 1 GB of input CPU 1176 -> 968 s, shuffle 4.06 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.01 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,12 +1,13 @@
 """Backfill: the hourly job over every archived hour, resumable after a stop.
 
-Hours are processed a chunk (a UTC day) at a time; several chunks may share one scan.
-Within a chunk all hours run as one set of Spark jobs: metrics and each email's usage are
-computed per filed hour (the batch that publishes them) and written with dynamic partition
-overwrite, and the chunk's history partitions are rewritten the same way. Violations are
-judged at the end, over the usage of all batches. When a chunk's writes are done its key is
-appended to a progress table; a restarted backfill skips chunks found there, and a chunk
-interrupted half-way is simply redone, since its writes replace partitions.
+The history of all unfinished hours is written first, in one pass over the archive. It is
+partitioned by hour, so what follows reads only its own hours, however the archive is stored.
+Hours are then processed a chunk (a UTC day) at a time. Within a chunk all hours run as one set
+of Spark jobs: metrics and each email's usage are computed per filed hour (the batch that
+publishes them) and written with dynamic partition overwrite. Violations are judged at the end,
+over the usage of all batches. When a chunk's writes are done its key is appended to a progress
+table; a restarted backfill skips chunks found there, and a chunk interrupted half-way is simply
+redone, since its writes replace partitions.
 
 Rows whose partition columns are null belong to no hour; they form one extra chunk, so
 every archived row is counted exactly once.
@@ -24,6 +25,7 @@ from meterline import schemas as S
 from meterline.operators import events as E
 from meterline.operators import metrics as M
 from meterline.plans.hourly import HourlyTargets
+from meterline.plans.rewrite import partition_name
 from meterline.runtime import materialize
 from meterline.sinks import files
 from meterline.sinks import metric_tables as MT
@@ -58,13 +60,21 @@ def finished_chunks(spark: SparkSession, progress_path: str) -> set[str]:
     return {r["chunk"] for r in markers.collect()}
 
 
-def archive_chunks(archive: DataFrame) -> list[str]:
-    """Chunk keys present in the archive: one per filed UTC day, plus `unfiled` if any.
+def chunk_partitions(archive: DataFrame) -> dict[str, list[str]]:
+    """The partitions that the archive has rows for, by chunk.
 
-    Bounded by the number of archived days, so it is safe to bring to the driver.
+    Bounded by the number of archived hours, so it is safe to bring to the driver.
     """
-    keys = archive.select(_chunk_key().alias("chunk")).distinct().collect()
-    return sorted(r["chunk"] for r in keys)
+    filed = archive.select(*S.PARTITION_COLUMNS).distinct()
+    found: dict[str, list[str]] = {}
+    for chunk, partition in filed.select(_chunk_key(), partition_name(S.PARTITION_COLUMNS)).collect():
+        found.setdefault(chunk, []).append(partition)
+    return found
+
+
+def archive_chunks(archive: DataFrame) -> list[str]:
+    """Chunk keys present in the archive: one per filed UTC day, plus `unfiled` if any."""
+    return sorted(chunk_partitions(archive))
 
 
 def _chunk_filter(chunk: str) -> F.Column:
@@ -79,12 +89,10 @@ def _batches_of(chunk: str) -> set[str]:
 
 
 def run_chunks(archive: DataFrame, users: DataFrame, chunks: list[str], targets: HourlyTargets) -> None:
-    """Publish metrics, usage and history for every filed hour of some chunks.
+    """Publish metrics and usage for every filed hour of some chunks.
 
     `users` is the join side from `events.prepare_users`. Metrics and usage come from one join
-    and one aggregation, as an email's usage is its metric. The history reads the chunks' rows
-    anew: from a partitioned archive that is a few folders, where keeping whole days in memory
-    would spill.
+    and one aggregation, as an email's usage is its metric.
     """
     keep = reduce(lambda a, b: a | b, [_chunk_filter(c) for c in chunks])
     rows = archive.where(keep).withColumn(MT.BATCH_COL, _batch_of_row())
@@ -96,8 +104,17 @@ def run_chunks(archive: DataFrame, users: DataFrame, chunks: list[str], targets:
     MT.replace_batches(totals.drop("quota"), targets.metrics, batches, kept=True)
     usage = totals.where(F.col("type") == S.MAIL_TOTAL).select(F.col("id").alias("email"), F.col("value").alias("usage"), "quota", "timestamp", *batch)
     MT.replace_batches(usage, targets.usage, batches, kept=True)
-    history = files.by_partition(rows.select(*S.ARCHIVE_SCHEMA.fieldNames()), S.PARTITION_COLUMNS)
-    files.overwrite_partitions(history, targets.history, S.PARTITION_COLUMNS)
+
+
+def _in_partitions(rows: DataFrame, partitions: list[str]) -> DataFrame:
+    return rows.where(partition_name(S.PARTITION_COLUMNS).isin(partitions))
+
+
+def write_history(archive: DataFrame, partitions: list[str], targets: HourlyTargets) -> DataFrame:
+    """Replace the history of some partitions by their archived rows; returns the history."""
+    rows = _in_partitions(archive.select(*S.ARCHIVE_SCHEMA.fieldNames()), partitions)
+    files.overwrite_partitions(files.by_partition(rows, S.PARTITION_COLUMNS), targets.history, S.PARTITION_COLUMNS)
+    return files.read_history(archive.sparkSession, targets.history)
 
 
 def publish_violations(spark: SparkSession, targets: HourlyTargets) -> None:
@@ -128,21 +145,23 @@ def run_backfill(
 
     `max_chunks` stops after that many chunks (a planned stop, as when a run's time
     window ends); calling again resumes with the next unfinished chunk. Each Spark job
-    handles `chunks_per_job` chunks with one scan (more chunks per job means fewer scans
-    of an archive that is not partitioned by day, at the price of coarser resumption),
-    and up to `concurrent_jobs` jobs run at once: they write disjoint partitions, each
-    through its own staging folder.
+    handles `chunks_per_job` chunks (more chunks per job means fewer jobs, at the price of
+    coarser resumption), and up to `concurrent_jobs` jobs run at once: they write disjoint
+    partitions, each through its own staging folder.
     """
     done = finished_chunks(spark, progress_path)
-    todo = [c for c in archive_chunks(archive) if c not in done]
+    partitions = chunk_partitions(archive)
+    todo = [c for c in sorted(partitions) if c not in done]
     if max_chunks is not None:
         todo = todo[:max_chunks]
     users = E.prepare_users(users, broadcast_max_bytes=_SENT_USERS_BYTES)
     step = max(1, chunks_per_job)
     groups = [todo[i : i + step] for i in range(0, len(todo), step)]
+    history = write_history(archive, [p for c in todo for p in partitions[c]], targets) if todo else archive
 
     def one(group: list[str]) -> list[str]:
-        run_chunks(archive, users, group, targets)
+        # The history may hold hours that the archive no longer has; those aren't counted.
+        run_chunks(_in_partitions(history, [p for c in group for p in partitions[c]]), users, group, targets)
         for chunk in group:
             # One folder per chunk: concurrent writers never share a commit folder.
             spark.createDataFrame([(chunk,)], _PROGRESS_SCHEMA).write.mode("overwrite").parquet(

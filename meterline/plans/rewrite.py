@@ -33,14 +33,14 @@ class StoredTable:
         return files.read_partitioned(spark, self.path, self.schema)
 
 
-def _folder(columns: tuple[str, ...]) -> Column:
+def partition_name(columns: tuple[str, ...]) -> Column:
     """Names a row's partition; made of partition columns alone, so a filter on it prunes folders."""
     return F.concat_ws("/", *[F.coalesce(F.col(c).cast("string"), F.lit(_NULL_PARTITION)) for c in columns])
 
 
 def _folders(rows: DataFrame, columns: tuple[str, ...]) -> set[str]:
     """The partitions that rows lie in; for tables by hour, at most one for each hour."""
-    return {r[0] for r in rows.select(_folder(columns)).distinct().collect()}
+    return {r[0] for r in rows.select(partition_name(columns)).distinct().collect()}
 
 
 def rewrite_partitions(
@@ -66,7 +66,7 @@ def rewrite_partitions(
         stored = table.read(spark)
         chosen = _folders(touched(stored), table.partitions)
         # Nothing is chosen of an unpartitioned table unless some row of it is.
-        rows = change(stored.where(_folder(table.partitions).isin(list(chosen))))
+        rows = change(stored.where(partition_name(table.partitions).isin(list(chosen))))
         if chosen:
             rows = rows if in_place else files.by_partition(rows, list(table.partitions))
             files.overwrite_partitions(rows, f"{staging}/rows", list(table.partitions))

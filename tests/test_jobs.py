@@ -88,6 +88,26 @@ def test_backfill_joins_users_once_for_metrics_and_usage(spark, sf001, scratch_d
     assert _rows(filed.select("email", "usage", "quota", "timestamp")) == _rows(M.quota_usage(joined))
 
 
+def test_backfill_reads_each_day_from_the_history_it_wrote(spark, scratch_dir, monkeypatch):
+    # Made-up events: a repeated row, null keys, one filed under another hour and two without a full hour.
+    first, second = datetime(2020, 9, 19, 19, 5, tzinfo=timezone.utc), datetime(2020, 9, 20, 1, 5, tzinfo=timezone.utc)
+    events = [(1, first, "A", "u1", "X", 2020, 9, 19, 19)] * 2 + [
+        (2, second, None, "u1", None, 2020, 9, 20, 1), (4, first, "A", "u1", "X", 2020, 9, 20, 2), (8, None, "A", None, "X", 2020, 9, 20, 2),
+        (16, second, "A", "u1", "X", None, None, None, None), (32, second, "A", "u1", "X", 2020, 9, 20, None)]
+    path, t, plans, enrich = f"{scratch_dir}/archive", _targets(scratch_dir), [], B.E.enrich
+    spark.createDataFrame(events, S.ARCHIVE_SCHEMA).write.parquet(path)
+    # An hour of the history that the archive no longer has must not be counted.
+    gone = spark.createDataFrame([(64, first, "A", "u1", "X", 2020, 9, 19, 23), (64, second, "A", "u1", "X", None, 9, 20, 5)], S.ARCHIVE_SCHEMA)
+    files.append_partitioned(gone, t.history, S.PARTITION_COLUMNS)
+    archive, users = T.archive_scan(spark, path), users_df(spark, [("u1", "One", "one@example.com", 40), (None, None, None, None)])
+    monkeypatch.setattr(B.E, "enrich", lambda rows, *a, **kw: plans.append(rows.inputFiles()) or enrich(rows, *a, **kw))
+    B.run_backfill(spark, archive, users, t, f"{scratch_dir}/progress")
+    assert len(plans) == 3 and not [f for read in plans for f in read if f"{path}/" in f]
+    assert _rows(files.read_history(spark, t.history)) == _rows(archive) + _rows(gone)
+    assert _rows(B.complete_hourly_metrics(spark, t)) == _rows(M.hourly_totals(enrich_archive(archive, users)))
+    assert _rows(MT.read_overages(spark, t.overages)) == _rows(M.quota_violations(enrich_archive(archive, users)))
+
+
 def test_backfill_sends_only_small_user_tables_to_all_tasks(spark, sf001, scratch_dir, monkeypatch):
     archive, users = _tables(spark, sf001)
     plans = []
