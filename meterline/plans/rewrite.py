@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,13 @@ def _folders(rows: DataFrame, columns: tuple[str, ...]) -> set[str]:
     return {r[0] for r in rows.select(partition_name(columns)).distinct().collect()}
 
 
+def _filled(rows: DataFrame, columns: tuple[str, ...]) -> set[str]:
+    """The partitions that a stored table has files for, told from the files' paths without reading them."""
+    # A partition's value is escaped once in its folder's name and again in the path.
+    value = lambda folder: unquote(unquote(folder.partition("=")[2]))
+    return {"/".join(map(value, path.split("/")[-1 - len(columns) : -1])) for path in rows.inputFiles()}
+
+
 def rewrite_partitions(
     spark: SparkSession,
     table: StoredTable,
@@ -70,7 +78,7 @@ def rewrite_partitions(
         if chosen:
             rows = rows if in_place else files.by_partition(rows, list(table.partitions))
             files.overwrite_partitions(rows, f"{staging}/rows", list(table.partitions))
-        filled = _folders(_staged(spark, table, staging), table.partitions) if chosen else set()
+        filled = _filled(_staged(spark, table, staging), table.partitions) if chosen else set()
         emptied = [(name,) for name in sorted(chosen - filled)]
         spark.createDataFrame(emptied, "folder string").write.mode("overwrite").parquet(f"{staging}/emptied")
     emptied = [r[0] for r in spark.read.parquet(f"{staging}/emptied").collect()]

@@ -5,6 +5,7 @@ import os
 from fixtures import archive_df, as_set, at, users_df
 
 from meterline import schemas as S
+from meterline.plans import rewrite
 from meterline.plans.erasure import ErasureTargets, erase_users
 from meterline.plans.rewrite import StoredTable, rewrite_partitions
 from meterline.sinks import files
@@ -93,6 +94,18 @@ def test_staged_partitions_are_copied_without_another_exchange(spark, scratch_di
     assert table.read(spark).count() == table.read(spark).distinct().count()
 
 
+def test_rewritten_partitions_are_named_without_reading_their_rows_again(spark, scratch_dir, monkeypatch):
+    path, staging, scanned, folders = f"{scratch_dir}/table", f"{scratch_dir}/staging", [], rewrite._folders
+    # Partition values that are escaped in folder names, a missing one, and one that loses all its rows.
+    rows = [(1, "a:b"), (2, "50 %"), (3, None), (1, None), (1, "emptied"), (4, "untouched"), (4, "untouched")]
+    table = StoredTable(path, spark.createDataFrame([], "n int, part string").schema, ("part",))
+    spark.createDataFrame(rows, table.schema).write.partitionBy("part").parquet(path)
+    monkeypatch.setattr(rewrite, "_folders", lambda df, columns: scanned.append(df.inputFiles()) or folders(df, columns))
+    rewrite_partitions(spark, table, staging, lambda df: df.where("n < 4"), lambda df: df.where("n <> 1 OR part = 'a:b'"))
+    assert scanned and not [f for files_read in scanned for f in files_read if staging in f]
+    assert sorted(map(tuple, table.read(spark).collect()), key=str) == sorted([(1, "a:b"), (2, "50 %"), (3, None), (4, "untouched"), (4, "untouched")], key=str)
+
+
 def test_erasure_exchanges_no_stored_rows(spark, scratch_dir, monkeypatch):
     targets = ErasureTargets(*(f"{scratch_dir}/{t}" for t in ("archive", "users", "metrics", "overages")))
     files.append_partitioned(archive_df(spark, [(s, u, "A", "X", s) for s in (0, 1, H) for u in ("u1", "u2")]), targets.archive, S.PARTITION_COLUMNS)
